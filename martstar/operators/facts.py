@@ -17,10 +17,24 @@ from martstar.functions import date_key, days_between, hours_between
 from martstar.operators.calendar import in_calendar
 
 
-def fact_orders(modelled: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """One row per modelled order whose customer record exists, with durations."""
+def fact_orders(orders: DataFrame, dim_order: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """One row per dim_order order whose customer record exists, with durations.
+
+    Durations come from the cleaned order timestamps (even outside the
+    calendar); the keys come from the dimensions handed in, which in a
+    refresh are the tables already written by the same run.
+    """
+    times = orders.select(
+        "order_id",
+        "customer_id",
+        "order_purchase_timestamp",
+        "order_approved_at",
+        "order_delivered_carrier_date",
+        "order_delivered_customer_date",
+    ).distinct()
+    hub = dim_order.select("order_key", "order_id", "order_purchase_date_key")
     customers = dim_customer.select("customer_id", "customer_key")
-    joined = modelled.join(customers, "customer_id")
+    joined = times.join(hub, "order_id").join(customers, "customer_id")
     purchase = "order_purchase_timestamp"
     return joined.select(
         "order_key",

@@ -106,7 +106,7 @@ class Warehouse:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return self._pick("fact_orders", lambda: facts.fact_orders(self.modelled_orders, self.dim_customer))
+        return self._pick("fact_orders", lambda: facts.fact_orders(self.silver["order_headers"], self.dim_order, self.dim_customer))
 
     @cached_property
     def order_lookup(self) -> DataFrame:
