@@ -300,10 +300,15 @@ def check_calendar_coverage(gold: dict[str, DataFrame]) -> DataFrame:
     by_table: dict[str, list[str]] = {}
     for t, c in DATE_KEY_COLUMNS:
         by_table.setdefault(t, []).append(c)
-    parts = [
-        gold[t].agg(F.least(*[F.min(c) for c in cols]).alias("_lo"), F.greatest(*[F.max(c) for c in cols]).alias("_hi"))
-        for t, cols in by_table.items()
-    ]
+    def lowest(cols: list[str]) -> Column:
+        mins = [F.min(c) for c in cols]
+        return mins[0] if len(mins) == 1 else F.least(*mins)
+
+    def highest(cols: list[str]) -> Column:
+        maxes = [F.max(c) for c in cols]
+        return maxes[0] if len(maxes) == 1 else F.greatest(*maxes)
+
+    parts = [gold[t].agg(lowest(cols).alias("_lo"), highest(cols).alias("_hi")) for t, cols in by_table.items()]
     keys = _union(parts).agg(F.min("_lo").cast("int").alias("min_date_key"), F.max("_hi").cast("int").alias("max_date_key"))
     cal = gold["dim_date"].agg(F.min("date_key").cast("int").alias("calendar_min"), F.max("date_key").cast("int").alias("calendar_max"))
     ok = F.when(

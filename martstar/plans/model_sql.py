@@ -125,8 +125,8 @@ g_date AS (
            CAST(dayofyear(d) AS INTEGER) AS day_of_year,
            CAST(week(d) AS INTEGER) AS week_of_year,
            CAST(isoyear(d) AS INTEGER) AS iso_year,
-           CAST(d - (isodow(d) - 1) AS DATE) AS week_start_date,
-           CAST(d + (7 - isodow(d)) AS DATE) AS week_end_date,
+           CAST(d - CAST(isodow(d) - 1 AS INTEGER) AS DATE) AS week_start_date,
+           CAST(d + CAST(7 - isodow(d) AS INTEGER) AS DATE) AS week_end_date,
            CAST(month(d) AS INTEGER) AS month,
            strftime(d, '%B') AS month_name,
            strftime(d, '%b') AS month_short_name,
