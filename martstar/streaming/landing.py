@@ -22,7 +22,8 @@ def read_extract_stream(
     spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A streaming DataFrame over extract files dropped into ``folder``."""
-    reader = spark.readStream.schema(schema)
+    # Extracts may arrive as files or as folders of part files.
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
