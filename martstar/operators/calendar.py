@@ -26,16 +26,19 @@ def calendar_bounds(orders: DataFrame, order_items: DataFrame, order_reviews: Da
 
     start_date is the first purchase date; end_date is one calendar year after
     the latest order timestamp, shipping limit or review answer (Feb 29 + 1
-    year is Feb 28). Three global aggregates, each partial per task.
+    year is Feb 28). The three column-pruned scans are unioned into one
+    global aggregate: one map stage, partial per task, one tiny shuffle.
     """
-    o = orders.agg(
-        F.min(F.to_date("order_purchase_timestamp")).alias("start_date"),
-        F.max(F.greatest(*[F.to_date(c) for c in ORDER_TIMESTAMPS])).alias("_orders_max"),
+    no_date = F.lit(None).cast("date")
+    candidates = (
+        orders.select(
+            F.to_date("order_purchase_timestamp").alias("_first"),
+            F.greatest(*[F.to_date(c) for c in ORDER_TIMESTAMPS]).alias("_last"),
+        )
+        .unionByName(order_items.select(no_date.alias("_first"), F.to_date("shipping_limit_date").alias("_last")))
+        .unionByName(order_reviews.select(no_date.alias("_first"), F.to_date("review_answer_timestamp").alias("_last")))
     )
-    i = order_items.agg(F.max(F.to_date("shipping_limit_date")).alias("_items_max"))
-    r = order_reviews.agg(F.max(F.to_date("review_answer_timestamp")).alias("_reviews_max"))
-    latest = F.greatest("_orders_max", "_items_max", "_reviews_max")
-    return o.crossJoin(i).crossJoin(r).select("start_date", F.add_months(latest, 12).alias("end_date"))
+    return candidates.agg(F.min("_first").alias("start_date"), F.add_months(F.max("_last"), 12).alias("end_date"))
 
 
 def in_calendar(d: Column, start: str = "start_date", end: str = "end_date") -> Column:
