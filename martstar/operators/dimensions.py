@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martstar.functions import date_key, days_between, status_is
 from martstar.operators.calendar import in_calendar
-from martstar.operators.keys import with_surrogate_key
+from martstar.operators.keys import BUCKET, bucketed, with_surrogate_key
 
 
 def customer_classification(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -42,10 +42,12 @@ def customer_classification(customers: DataFrame, orders: DataFrame) -> DataFram
 def dim_customer(customers: DataFrame, classification: DataFrame) -> DataFrame:
     """One keyed row per customer record, with the person's buyer type.
 
-    The join to the person-grain classification is a shuffle join; adaptive
-    execution splits the partition of a person holding many records.
+    Records are de-duplicated and keyed over one shuffle on the key bucket;
+    the join to the person-grain classification follows as a shuffle join,
+    where adaptive execution splits the partition of a person holding many
+    records.
     """
-    records = customers.select(
+    cols = [
         "customer_id",
         "customer_unique_id",
         "customer_name",
@@ -53,10 +55,11 @@ def dim_customer(customers: DataFrame, classification: DataFrame) -> DataFrame:
         "customer_age",
         "customer_zip_code_prefix",
         "customer_segment",
-    ).distinct()
-    typed = records.join(classification.select("customer_unique_id", "customer_type"), "customer_unique_id", "left")
-    typed = typed.select(*records.columns, "customer_type")
-    return with_surrogate_key(typed, "customer_id", "customer_key")
+    ]
+    records = bucketed(customers.select(*cols), "customer_id").distinct()
+    keyed = with_surrogate_key(records, "customer_id", "customer_key")
+    typed = keyed.join(classification.select("customer_unique_id", "customer_type"), "customer_unique_id", "left")
+    return typed.select("customer_key", *cols, "customer_type")
 
 
 def dim_geolocation(geolocation: DataFrame) -> DataFrame:
@@ -79,8 +82,8 @@ def dim_product(products: DataFrame) -> DataFrame:
         "product_width_cm",
         "cost",
         "price",
-    ).distinct()
-    return with_surrogate_key(rows, "product_id", "product_key")
+    )
+    return with_surrogate_key(bucketed(rows, "product_id").distinct(), "product_id", "product_key")
 
 
 def dim_seller(sellers: DataFrame) -> DataFrame:
@@ -91,8 +94,8 @@ def dim_seller(sellers: DataFrame) -> DataFrame:
         "seller_contact_gender",
         "seller_contact_age",
         "seller_zip_code_prefix",
-    ).distinct()
-    return with_surrogate_key(rows, "seller_id", "seller_key")
+    )
+    return with_surrogate_key(bucketed(rows, "seller_id").distinct(), "seller_id", "seller_key")
 
 
 def delivery_band(days: str | F.Column) -> F.Column:
@@ -115,9 +118,11 @@ def modelled_orders(orders: DataFrame, bounds: DataFrame) -> DataFrame:
     An order is modelled when its purchase, approval and estimate times are
     set and their dates lie inside the calendar. The calendar bounds are a
     one-row table, joined by a broadcast nested-loop join. Carries
-    ``customer_id`` and the timestamps for the facts.
+    ``customer_id`` and the timestamps for the facts. De-duplication, the
+    calendar test and the key ranking all run after one shuffle on the
+    order key's bucket.
     """
-    distinct_orders = orders.select(
+    selected = orders.select(
         "order_id",
         "customer_id",
         "order_status",
@@ -126,7 +131,8 @@ def modelled_orders(orders: DataFrame, bounds: DataFrame) -> DataFrame:
         "order_delivered_carrier_date",
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
-    ).distinct()
+    )
+    distinct_orders = bucketed(selected, "order_id").distinct()
     purchase = F.to_date("order_purchase_timestamp")
     approved = F.to_date("order_approved_at")
     estimate = F.to_date("order_estimated_delivery_date")
@@ -150,6 +156,7 @@ def modelled_orders(orders: DataFrame, bounds: DataFrame) -> DataFrame:
         date_key(estimate).alias("order_estimated_delivery_date_key"),
         delivery_band(days).alias("delivery_days_band"),
         F.when(delivered.isNotNull(), delivered > estimate).alias("is_late"),
+        BUCKET,
     )
     return with_surrogate_key(shaped, "order_id", "order_key")
 

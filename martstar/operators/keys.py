@@ -7,11 +7,12 @@ function of the key set: two runs give the same assignment however the data
 is partitioned, and an independent SQL engine with ``md5`` and
 ``row_number`` reproduces it exactly.
 
-The plan is one shuffle on the bucket for ``row_number`` within each bucket.
-Bucket sizes are counted with a map-side partial aggregate, so only at most
-65,537 small rows per task cross the network for them; they are turned into
-start offsets and broadcast back. That table's size is fixed by the hash
-width, not by the data.
+Plan: rows are hash-partitioned once by bucket (:func:`bucketed`). That one
+shuffle serves everything after it: a dimension's de-duplication (its
+grouping keys include the bucket), the ``row_number`` within each bucket,
+and the per-bucket counts, none of which shuffles again. The counts (at
+most 65,537 rows, fixed by the hash width, not by the data) are turned into
+start offsets and broadcast back.
 """
 
 from __future__ import annotations
@@ -30,23 +31,34 @@ def key_bucket(c: str | Column) -> Column:
     return F.coalesce(bucket, F.lit(NULL_BUCKET))
 
 
+def bucketed(df: DataFrame, natural_key: str) -> DataFrame:
+    """Add the key's bucket and hash-partition the rows by it.
+
+    Rows with equal natural keys land in the same partition, so a following
+    ``distinct`` or per-key aggregate needs no further shuffle.
+    """
+    return df.withColumn(BUCKET, key_bucket(natural_key)).repartition(BUCKET)
+
+
 def with_surrogate_key(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:
     """Add ``key_name`` (1..n) as the first column of a table keyed by ``natural_key``.
 
-    ``df`` must hold one row per natural key; the dimension builders
-    guarantee this by reducing their input first.
+    ``df`` must hold one row per natural key; the dimension builders reduce
+    their input first, ideally after :func:`bucketed` so the reduction and
+    the ranking share one shuffle.
     """
-    base = df.withColumn(BUCKET, key_bucket(natural_key))
+    base = df if BUCKET in df.columns else bucketed(df, natural_key)
+    out_cols = [c for c in df.columns if c != BUCKET]
     within = Window.partitionBy(BUCKET).orderBy(F.col(natural_key).asc_nulls_first())
     ranked = base.withColumn("_rank", F.row_number().over(within))
     sizes = base.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_size"))
     preceding = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(BUCKET, F.coalesce(F.sum("_size").over(preceding), F.lit(0)).alias("_offset"))
     keyed = ranked.join(F.broadcast(offsets), BUCKET)
-    return keyed.select((F.col("_offset") + F.col("_rank")).cast("long").alias(key_name), *df.columns)
+    return keyed.select((F.col("_offset") + F.col("_rank")).cast("long").alias(key_name), *out_cols)
 
 
 def surrogate_keys(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:
     """One row per distinct ``natural_key`` of ``df`` with its key in 1..n."""
-    keyed = with_surrogate_key(df.select(natural_key).distinct(), natural_key, key_name)
-    return keyed.select(natural_key, key_name)
+    keys = bucketed(df.select(natural_key), natural_key).distinct()
+    return with_surrogate_key(keys, natural_key, key_name).select(natural_key, key_name)
