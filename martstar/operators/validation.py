@@ -136,18 +136,47 @@ def orphan_count(child: DataFrame, child_column: str, parent: DataFrame, parent_
 
 
 def check_orphans(gold: dict[str, DataFrame]) -> DataFrame:
-    """The 21 declared references, one row each with its orphan count."""
+    """The 21 declared references, one row each with its orphan count.
+
+    References are grouped by the parent they name: all child columns that
+    point at one parent are unioned (tagged with their relationship) and
+    meet that parent's distinct keys in a single anti join. That is six
+    anti joins instead of twenty-one; the calendar, product, seller and zip
+    parents are small, so adaptive execution broadcasts them and the fact
+    columns pointing there are never shuffled. Relationships with no orphan
+    get their zero from the fixed list of relationships.
+    """
+    by_parent: dict[tuple[str, str], list[int]] = {}
+    for i, (_, _, parent, pcol, _) in enumerate(RELATIONSHIPS):
+        by_parent.setdefault((parent, pcol), []).append(i)
     parts = []
-    for child, col, parent, pcol, only_present in RELATIONSHIPS:
-        parts.append(
-            orphan_count(gold[child], col, gold[parent], pcol, only_present).select(
-                F.lit(child).alias("child_table"),
-                F.lit(col).alias("child_column"),
-                F.lit(parent).alias("parent_table"),
-                "orphans",
-            )
+    for (parent, pcol), rels in by_parent.items():
+        is_zip = pcol.endswith("zip_code_prefix")
+        refs = []
+        for i in rels:
+            child, col, _, _, only_present = RELATIONSHIPS[i]
+            r = gold[child].select(F.lit(i).alias("_rel"), _zip_form(F.col(col), is_zip).alias("_k"))
+            refs.append(r.filter(F.col("_k").isNotNull()) if only_present else r)
+        keys = gold[parent].select(_zip_form(F.col(pcol), is_zip).alias("_k")).distinct()
+        missing = _union(refs).join(keys, "_k", "left_anti")
+        parts.append(missing.groupBy("_rel").agg(F.count(F.lit(1)).cast("long").alias("orphans")))
+    counts = _union(parts)
+    spark = next(iter(gold.values())).sparkSession
+    listed = spark.createDataFrame(
+        [(i, c, col, p) for i, (c, col, p, _, _) in enumerate(RELATIONSHIPS)],
+        "_rel int, child_table string, child_column string, parent_table string",
+    )
+    return (
+        listed.join(F.broadcast(counts), "_rel", "left")
+        .orderBy("_rel")
+        .select(
+            "child_table",
+            "child_column",
+            "parent_table",
+            F.coalesce(F.col("orphans"), F.lit(0)).cast("long").alias("orphans"),
         )
-    return _union(parts).withColumn("status", _status(F.col("orphans") == 0))
+        .withColumn("status", _status(F.col("orphans") == 0))
+    )
 
 
 # ---- set equality -----------------------------------------------------------

@@ -217,7 +217,9 @@ approx_delivery_days_quantiles = _on_model(R.approx_delivery_days_quantiles)
 
 # ---- validation checks ----------------------------------------------------------
 def _checks_input(spark: SparkSession, folder: str):
-    w = warehouse(spark, folder)
+    """The model with its gold tables checkpointed: the checks read each
+    gold table several times, so each is computed once and read back."""
+    w = warehouse(spark, folder).materialized()
     return w, w.silver, w.gold()
 
 

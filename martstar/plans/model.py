@@ -137,5 +137,23 @@ class Warehouse:
         """All ten gold tables by name."""
         return {name: getattr(self, name) for name in GOLD_TABLES}
 
+    def materialized(self) -> "Warehouse":
+        """A warehouse whose gold tables are written once to the shared folder.
+
+        Dimensions are written first and the facts are built from the written
+        dimensions (an unpublished gold run under the session's shared
+        folder), so each table is computed once and jobs that read many gold
+        tables (the validation checks) read files instead of recomputing
+        lineage.
+        """
+        from martstar.plans.refresh import build_gold
+        from martstar.session import new_run_folder
+        from martstar.sources.publish import LayerStore, new_run_id
+
+        spark = self.dim_order.sparkSession
+        store = LayerStore(spark, new_run_folder(spark, "gold-scratch"), track_progress=False)
+        gold = build_gold(spark, self.silver, store, new_run_id())
+        return Warehouse(self.raw, self.load_ts, gold=gold, silver=self.silver)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -46,9 +46,12 @@ def new_run_id() -> str:
 class LayerStore:
     """Runs and publications of one layer (bronze, silver or gold)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, track_progress: bool = True):
+        """``track_progress=False`` skips the per-table progress log, for
+        scratch runs that are never resumed."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.track_progress = track_progress
 
     # ---- paths ----------------------------------------------------------
     def run_path(self, run_id: str) -> str:
@@ -74,7 +77,8 @@ class LayerStore:
         """Write (overwrite) one table of a run, log it complete, return it read back."""
         path = self.table_path(run_id, table)
         df.write.mode("overwrite").parquet(path)
-        self._mark_complete(run_id, table)
+        if self.track_progress:
+            self._mark_complete(run_id, table)
         return self.spark.read.parquet(path)
 
     def write_tables(
@@ -89,7 +93,7 @@ class LayerStore:
         resumed run recomputes nothing it has. ``on_written`` is called after
         each table, which lets a caller stop a run part-way.
         """
-        done = self.completed_tables(run_id)
+        done = self.completed_tables(run_id) if self.track_progress else set()
         out: dict[str, DataFrame] = {}
         for name, build in builders:
             if name in done:
