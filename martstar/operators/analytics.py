@@ -141,7 +141,7 @@ def segment_sales(w) -> DataFrame:
     return (
         per_order.groupBy("customer_segment")
         .agg(
-            F.sum("order_price").alias("net_revenue"),
+            F.sum("order_price").cast("decimal(20,2)").alias("net_revenue"),
             F.sum("order_lines").alias("units_sold"),
             F.sum("order_value").alias("_value"),
             F.count(F.lit(1)).alias("_orders"),
