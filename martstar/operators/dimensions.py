@@ -42,10 +42,11 @@ def customer_classification(customers: DataFrame, orders: DataFrame) -> DataFram
 def dim_customer(customers: DataFrame, classification: DataFrame) -> DataFrame:
     """One keyed row per customer record, with the person's buyer type.
 
-    Records are de-duplicated and keyed over one shuffle on the key bucket;
-    the join to the person-grain classification follows as a shuffle join,
-    where adaptive execution splits the partition of a person holding many
-    records.
+    Records are de-duplicated first (map-side partial aggregation collapses
+    copies however many there are), then keyed after one shuffle on the key
+    bucket; the join to the person-grain classification follows as a
+    shuffle join, where adaptive execution splits the partition of a person
+    holding many records.
     """
     cols = [
         "customer_id",
@@ -56,7 +57,7 @@ def dim_customer(customers: DataFrame, classification: DataFrame) -> DataFrame:
         "customer_zip_code_prefix",
         "customer_segment",
     ]
-    records = bucketed(customers.select(*cols), "customer_id").distinct()
+    records = bucketed(customers.select(*cols).distinct(), "customer_id")
     keyed = with_surrogate_key(records, "customer_id", "customer_key")
     typed = keyed.join(classification.select("customer_unique_id", "customer_type"), "customer_unique_id", "left")
     return typed.select("customer_key", *cols, "customer_type")
@@ -83,7 +84,7 @@ def dim_product(products: DataFrame) -> DataFrame:
         "cost",
         "price",
     )
-    return with_surrogate_key(bucketed(rows, "product_id").distinct(), "product_id", "product_key")
+    return with_surrogate_key(bucketed(rows.distinct(), "product_id"), "product_id", "product_key")
 
 
 def dim_seller(sellers: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def dim_seller(sellers: DataFrame) -> DataFrame:
         "seller_contact_age",
         "seller_zip_code_prefix",
     )
-    return with_surrogate_key(bucketed(rows, "seller_id").distinct(), "seller_id", "seller_key")
+    return with_surrogate_key(bucketed(rows.distinct(), "seller_id"), "seller_id", "seller_key")
 
 
 def delivery_band(days: str | F.Column) -> F.Column:
@@ -118,8 +119,10 @@ def modelled_orders(orders: DataFrame, bounds: DataFrame) -> DataFrame:
     An order is modelled when its purchase, approval and estimate times are
     set and their dates lie inside the calendar. The calendar bounds are a
     one-row table, joined by a broadcast nested-loop join. Carries
-    ``customer_id`` and the timestamps for the facts. De-duplication, the
-    calendar test and the key ranking all run after one shuffle on the
+    ``customer_id`` and the timestamps for the facts. Exact repeats are
+    removed first, with map-side partial aggregation, so even a row copied
+    into a third of the table costs one row per task in the shuffle; the
+    calendar test and the key ranking then run after one shuffle on the
     order key's bucket.
     """
     selected = orders.select(
@@ -132,7 +135,7 @@ def modelled_orders(orders: DataFrame, bounds: DataFrame) -> DataFrame:
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
     )
-    distinct_orders = bucketed(selected, "order_id").distinct()
+    distinct_orders = bucketed(selected.distinct(), "order_id")
     purchase = F.to_date("order_purchase_timestamp")
     approved = F.to_date("order_approved_at")
     estimate = F.to_date("order_estimated_delivery_date")

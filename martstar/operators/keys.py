@@ -7,11 +7,12 @@ function of the key set: two runs give the same assignment however the data
 is partitioned, and an independent SQL engine with ``md5`` and
 ``row_number`` reproduces it exactly.
 
-Plan: rows are hash-partitioned once by bucket (:func:`bucketed`). That one
-shuffle serves everything after it: a dimension's de-duplication (its
-grouping keys include the bucket), the ``row_number`` within each bucket,
-and the per-bucket counts, none of which shuffles again. The counts (at
-most 65,537 rows, fixed by the hash width, not by the data) are turned into
+Plan: a dimension first removes exact repeats (a distinct with map-side
+partial aggregation, so copies never pile up in one task), then its rows,
+now one per key, are hash-partitioned once by bucket (:func:`bucketed`).
+That one shuffle serves both the ``row_number`` within each bucket and the
+per-bucket counts, neither of which shuffles again. The counts (at most
+65,537 rows, fixed by the hash width, not by the data) are turned into
 start offsets and broadcast back.
 """
 
@@ -34,8 +35,9 @@ def key_bucket(c: str | Column) -> Column:
 def bucketed(df: DataFrame, natural_key: str) -> DataFrame:
     """Add the key's bucket and hash-partition the rows by it.
 
-    Rows with equal natural keys land in the same partition, so a following
-    ``distinct`` or per-key aggregate needs no further shuffle.
+    Meant for rows already reduced to one per natural key: buckets are then
+    evenly filled, and the ranking and counting that follow need no further
+    shuffle.
     """
     return df.withColumn(BUCKET, key_bucket(natural_key)).repartition(BUCKET)
 
@@ -60,5 +62,5 @@ def with_surrogate_key(df: DataFrame, natural_key: str, key_name: str) -> DataFr
 
 def surrogate_keys(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:
     """One row per distinct ``natural_key`` of ``df`` with its key in 1..n."""
-    keys = bucketed(df.select(natural_key), natural_key).distinct()
+    keys = bucketed(df.select(natural_key).distinct(), natural_key)
     return with_surrogate_key(keys, natural_key, key_name).select(natural_key, key_name)

@@ -158,8 +158,10 @@ def check_orphans(gold: dict[str, DataFrame]) -> DataFrame:
             r = gold[child].select(F.lit(i).alias("_rel"), _zip_form(F.col(col), is_zip).alias("_k"))
             refs.append(r.filter(F.col("_k").isNotNull()) if only_present else r)
         keys = gold[parent].select(_zip_form(F.col(pcol), is_zip).alias("_k")).distinct()
-        missing = _union(refs).join(keys, "_k", "left_anti")
-        parts.append(missing.groupBy("_rel").agg(F.count(F.lit(1)).cast("long").alias("orphans")))
+        # Pre-aggregate per (relationship, key): a hot key is one row per task.
+        per_key = _union(refs).groupBy("_rel", "_k").agg(F.count(F.lit(1)).alias("_n"))
+        missing = per_key.join(keys, "_k", "left_anti")
+        parts.append(missing.groupBy("_rel").agg(F.sum("_n").cast("long").alias("orphans")))
     counts = _union(parts)
     spark = next(iter(gold.values())).sparkSession
     listed = spark.createDataFrame(
