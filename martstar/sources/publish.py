@@ -117,6 +117,21 @@ class LayerStore:
             return None
         return max(rows, key=lambda r: (r["sequence"], r["published_at"]))["run_id"]
 
+    def latest_run_before(self, run_id: str) -> str | None:
+        """The most recently published run whose id sorts before ``run_id``.
+
+        Lets a replayed step start again from the state the step before it
+        published, whether or not its own earlier attempt got as far as
+        publishing.
+        """
+        rows = [r for r in self._published() if r["run_id"] < run_id]
+        if not rows:
+            return None
+        return max(rows, key=lambda r: (r["sequence"], r["published_at"]))["run_id"]
+
+    def read_run(self, run_id: str, tables: list[str] | tuple[str, ...]) -> dict[str, DataFrame]:
+        return {t: self.spark.read.parquet(self.table_path(run_id, t)) for t in tables}
+
     def publish(self, run_id: str, tables: list[str]) -> None:
         """Make ``run_id`` current: one appended row, committed atomically."""
         rows = self._published()

@@ -49,3 +49,18 @@ def test_revenue_stream_equals_batch_whatever_the_arrival_order(spark):
     expected = [tuple(r) for r in monthly_revenue(Warehouse(frames(spark, rows))).collect()]
     assert got == expected
     assert [g[0] for g in got] == ["2020-03", "2020-04"]
+    # Later batches leave the calendar start alone, so totals are updated by
+    # deltas: a new order whose line came first, a line for an old order,
+    # and copies of rows already counted.
+    later = [order("o3", "c1", purchase="2020-05-02 10:00:00", approved="2020-05-02 11:00:00")]
+    late_lines = [item("o3", 1, price="4.00"), item("o2", 2, price="1.00")]
+    drop(spark, "order_items", late_lines + rows["order_items"][:1], folders["order_items"], "more-lines")
+    start_monthly_revenue(spark, folders, static, f"{root}/state", f"{root}/ckpt").awaitTermination()
+    drop(spark, "order_headers", later + rows["order_headers"][:1], folders["order_headers"], "more-orders")
+    start_monthly_revenue(spark, folders, static, f"{root}/state", f"{root}/ckpt").awaitTermination()
+    rows["order_headers"] += later + rows["order_headers"][:1]
+    rows["order_items"] += late_lines + rows["order_items"][:1]
+    got = [tuple(r) for r in current_monthly_revenue(spark, f"{root}/state").collect()]
+    expected = [tuple(r) for r in monthly_revenue(Warehouse(frames(spark, rows))).collect()]
+    assert got == expected
+    assert [g[0] for g in got] == ["2020-03", "2020-04", "2020-05"]
