@@ -2,8 +2,8 @@
 
 A layer lives under one root folder::
 
-    <root>/runs/<run_id>/<table>/      Parquet files of one run
-    <root>/runs/<run_id>/_progress/    one JSON row per table fully written
+    <root>/runs/<run_id>/<table>/      Parquet files of one run (with the
+                                       job commit's _SUCCESS marker)
     <root>/_published/                 one JSON row per publication
 
 Writers put every table of a run into a fresh run folder, then publish by
@@ -11,7 +11,9 @@ appending one row naming the run to ``_published``. That append is a single
 Spark job commit, so readers switch from all previous tables to all new ones
 at once and never see a partial set. A failed or stopped run never appends,
 so the last good run stays current. Rerunning with the same ``run_id``
-skips tables its progress log lists as complete and overwrites the rest.
+skips tables whose write committed (their ``_SUCCESS`` marker exists) and
+overwrites the rest; without such markers a rerun simply rewrites every
+table.
 
 Only Spark reads and writes are used, so the same code works on local
 disks, HDFS and object stores.
@@ -36,7 +38,6 @@ PUBLISHED_SCHEMA = T.StructType(
         T.StructField("tables", T.ArrayType(T.StringType())),
     ]
 )
-PROGRESS_SCHEMA = T.StructType([T.StructField("table_name", T.StringType())])
 
 
 def new_run_id() -> str:
@@ -47,7 +48,7 @@ class LayerStore:
     """Runs and publications of one layer (bronze, silver or gold)."""
 
     def __init__(self, spark: SparkSession, root: str, track_progress: bool = True):
-        """``track_progress=False`` skips the per-table progress log, for
+        """``track_progress=False`` never looks for committed tables, for
         scratch runs that are never resumed."""
         self.spark = spark
         self.root = root.rstrip("/")
@@ -61,24 +62,24 @@ class LayerStore:
         return f"{self.run_path(run_id)}/{table}"
 
     # ---- progress within a run ------------------------------------------
-    def completed_tables(self, run_id: str) -> set[str]:
+    def is_complete(self, run_id: str, table: str) -> bool:
+        """True when the table's write committed (its ``_SUCCESS`` marker exists).
+
+        Resolving the path lists files only; no job runs.
+        """
         try:
-            rows = self.spark.read.schema(PROGRESS_SCHEMA).json(f"{self.run_path(run_id)}/_progress").collect()
+            self.spark.read.text(f"{self.table_path(run_id, table)}/_SUCCESS")
         except AnalysisException:
-            return set()
-        return {r["table_name"] for r in rows}
+            return False
+        return True
 
-    def _mark_complete(self, run_id: str, table: str) -> None:
-        self.spark.createDataFrame([(table,)], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(
-            f"{self.run_path(run_id)}/_progress"
-        )
+    def completed_tables(self, run_id: str, tables) -> set[str]:
+        return {t for t in tables if self.is_complete(run_id, t)}
 
     def write_table(self, run_id: str, table: str, df: DataFrame) -> DataFrame:
-        """Write (overwrite) one table of a run, log it complete, return it read back."""
+        """Write (overwrite) one table of a run and return it read back."""
         path = self.table_path(run_id, table)
         df.write.mode("overwrite").parquet(path)
-        if self.track_progress:
-            self._mark_complete(run_id, table)
         return self.spark.read.parquet(path)
 
     def write_tables(
@@ -93,7 +94,7 @@ class LayerStore:
         resumed run recomputes nothing it has. ``on_written`` is called after
         each table, which lets a caller stop a run part-way.
         """
-        done = self.completed_tables(run_id) if self.track_progress else set()
+        done = self.completed_tables(run_id, [n for n, _ in builders]) if self.track_progress else set()
         out: dict[str, DataFrame] = {}
         for name, build in builders:
             if name in done:

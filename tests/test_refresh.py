@@ -95,7 +95,7 @@ def test_gold_publishes_all_tables_at_once_and_resumes(spark):
     with pytest.raises(Stop):
         RF.gold_refresh(spark, silver, root, run_id="run-a", on_written=stop_after_three)
     assert store.current_run() is None
-    assert store.completed_tables("run-a") == {"dim_customer", "dim_geolocation", "dim_product"}
+    assert store.completed_tables("run-a", GOLD_TABLES) == {"dim_customer", "dim_geolocation", "dim_product"}
     resumed = RF.gold_refresh(spark, silver, root, run_id="run-a")
     assert store.current_run() == "run-a"
     straight = RF.gold_refresh(spark, silver, tempfile.mkdtemp(prefix="gold-"))
