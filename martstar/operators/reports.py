@@ -17,7 +17,6 @@ from martstar.operators.analytics import (
     _category_totals,
     delivered_fact_orders,
     delivered_lines,
-    delivered_order_keys,
     person_delivered_orders,
 )
 
@@ -403,5 +402,4 @@ __all__ = [
     "state_delivery_performance",
     "approx_delivered_customers",
     "approx_delivery_days_quantiles",
-    "delivered_order_keys",
 ]

@@ -14,13 +14,11 @@ so that any record lost between the extracts and gold fails a check.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martstar.operators import analytics as A
 from martstar.operators import calendar as C
 from martstar.operators import cleaning as CL
 from martstar.operators import contracts as K
-from martstar.operators import dimensions as D
 from martstar.operators import profiling as P
 from martstar.operators import reports as R
 from martstar.operators import validation as V
@@ -289,4 +287,4 @@ def check_key_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return V.check_key_consistency(silver, gold)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"F", "DataFrame", "SparkSession"}]
+__all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "Warehouse"}]
