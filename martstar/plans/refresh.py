@@ -22,6 +22,7 @@ from martstar.operators import validation as V
 from martstar.operators.cleaning import clean_all
 from martstar.operators.contracts import silver_constraint_report
 from martstar.plans.model import Warehouse
+from martstar.sources.csv_landing import land_bronze
 from martstar.sources.publish import LayerStore, count_rows, new_run_id
 from martstar.sources.tables import GOLD_TABLES, RAW_TABLES
 
@@ -212,3 +213,26 @@ def warehouse_refresh(
         ("publish", "PASS" if gate.published else "FAIL", f"gold_run={run if gate.published else ''}"),
     ]
     return spark.createDataFrame(stages, STAGE_SCHEMA)
+
+
+def refresh_from_csv(
+    spark: SparkSession,
+    csv_folder: str,
+    root: str,
+    expected_rows=None,
+    money_baseline: dict | None = None,
+    expected_unknown: int | None = None,
+    load_ts: _dt.datetime | None = None,
+) -> DataFrame:
+    """End-to-end refresh: land the CSV extracts of ``csv_folder`` as bronze
+    under ``root``, then run :func:`warehouse_refresh` on the landed tables.
+
+    A parse error stops the run before anything is published; otherwise the
+    stage report starts with the landing row count.
+    """
+    _, landed = land_bronze(spark, csv_folder, f"{root}/bronze")
+    bronze = LayerStore(spark, f"{root}/bronze").read_current(list(RAW_TABLES))
+    stages = warehouse_refresh(spark, bronze, root, expected_rows, money_baseline, expected_unknown, load_ts)
+    total = landed.agg(F.sum("row_count")).first()[0]
+    first = spark.createDataFrame([("bronze_landing", "PASS", f"rows={total}")], STAGE_SCHEMA)
+    return first.unionByName(stages)
