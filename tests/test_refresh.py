@@ -121,6 +121,19 @@ def test_validation_gate_publishes_clean_gold(spark):
     assert store.current_run() == "run-1"
 
 
+def test_csv_to_published_gold(spark):
+    root = tempfile.mkdtemp(prefix="warehouse-")
+    write_extracts(f"{root}/csv", GOOD)
+    stages = {r["stage"]: (r["status"], r["detail"]) for r in RF.refresh_from_csv(spark, f"{root}/csv", root).collect()}
+    assert stages["bronze_landing"] == ("PASS", f"rows={sum(len(v) for v in GOOD.values())}")
+    assert stages["silver_gate"][0] == "PASS"
+    assert stages["validation_gate"] == ("PASS", "failed_checks=0/80")
+    assert stages["publish"][0] == "PASS"
+    gold = LayerStore(spark, f"{root}/gold").read_current(GOLD_TABLES)
+    # 'town' and 'Town' tie ignoring case; the greater value as written wins
+    assert gold["fact_sales"].count() == 1 and gold["dim_geolocation"].first()["geolocation_city"] == "town"
+
+
 def test_validation_gate_keeps_last_good_gold_on_failure(spark):
     root = tempfile.mkdtemp(prefix="gate-")
     store = LayerStore(spark, f"{root}/gold")
