@@ -134,6 +134,19 @@ def test_csv_to_published_gold(spark):
     assert gold["fact_sales"].count() == 1 and gold["dim_geolocation"].first()["geolocation_city"] == "town"
 
 
+def test_reports_on_published_gold_equal_reports_on_lineage(spark, small_dir):
+    from martstar.operators import analytics, reports
+
+    w = Warehouse.from_folder(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="gold-")
+    RF.gold_refresh(spark, w.silver, root)
+    published = Warehouse.from_gold(LayerStore(spark, root).read_current(GOLD_TABLES), silver=w.silver)
+    for job in (analytics.monthly_revenue, analytics.seller_performance, reports.kpi_summary,
+                reports.drill_across, reports.person_purchase_history):
+        a, b = job(w), job(published)
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), job.__name__
+
+
 def test_validation_gate_keeps_last_good_gold_on_failure(spark):
     root = tempfile.mkdtemp(prefix="gate-")
     store = LayerStore(spark, f"{root}/gold")
