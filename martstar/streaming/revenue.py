@@ -133,9 +133,6 @@ def start_monthly_revenue(
     tables (reviews only move the calendar's end).
     """
     store = LayerStore(spark, f"{state_root}/result", track_progress=False)
-    reviews_end = static["order_reviews"].agg(
-        F.add_months(F.max(F.to_date("review_answer_timestamp")), 12).alias("end_date")
-    )
 
     def full(batch_id: int) -> tuple[DataFrame, DataFrame]:
         orders, items = (_landed(spark, state_root, t, batch_id + 1) for t in STREAMED)
@@ -155,10 +152,11 @@ def start_monthly_revenue(
         if previous is not None:
             prev = store.read_run(previous, ["monthly_revenue", "bounds"])
             old = prev["bounds"].first()
-            seen = _batch_bounds(orders_b, items_b).crossJoin(reviews_end.withColumnRenamed("end_date", "_r")).first()
+            # The static reviews' answer dates are already in the previous end.
+            seen = _batch_bounds(orders_b, items_b).first()
             starts = [d for d in (old["start_date"], seen["start_date"]) if d is not None]
             start = min(starts) if starts else None
-            ends = [d for d in (old["end_date"], seen["end_date"], seen["_r"]) if d is not None]
+            ends = [d for d in (old["end_date"], seen["end_date"]) if d is not None]
             if start == old["start_date"]:
                 new_bounds = spark.createDataFrame([(start, max(ends) if ends else None)], "start_date date, end_date date")
         if new_bounds is None:
