@@ -305,6 +305,32 @@ def seller_scorecard(w) -> DataFrame:
     )
 
 
+def category_review_delivery(w) -> DataFrame:
+    """Per product category: delivered orders, late share and review score.
+
+    An order counts once for each category among its delivered lines, so
+    a category's lateness and reviews are those of the orders that bought
+    from it. Lines are reduced to (category, order) before the order's
+    lateness and review totals join, so no order's reviews multiply by its
+    line count.
+    """
+    products = w.dim_product.select("product_key", label_key("product_category_name").alias("product_category_name"))
+    per_order = (
+        delivered_lines(w)
+        .join(products, "product_key")
+        .select("product_category_name", "order_key")
+        .distinct()
+    )
+    late = w.dim_order.select("order_key", "is_late")
+    joined = per_order.join(late, "order_key").join(_order_reviews(w), "order_key", "left")
+    return joined.groupBy("product_category_name").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"),
+        ratio(F.count_if(F.col("is_late")), F.count("is_late")).alias("late_share"),
+        F.coalesce(F.sum("_reviews"), F.lit(0)).cast("long").alias("review_count"),
+        (F.sum("_score_sum") / F.sum("_scored")).cast("double").alias("avg_review_score"),
+    )
+
+
 def person_purchase_history(w) -> DataFrame:
     """Per buying person: delivered orders, first and last purchase, revenue, type."""
     orders = delivered_fact_orders(w).select("order_key", "order_id", "customer_key", "customer_unique_id")
@@ -384,6 +410,7 @@ def approx_delivery_days_quantiles(w, accuracy: int = 10000) -> DataFrame:
 
 
 __all__ = [
+    "category_review_delivery",
     "kpi_summary",
     "category_margin_mix",
     "customer_retention",

@@ -209,3 +209,19 @@ JOIN g_order o USING (order_key)
 JOIN customer_states cs ON cs.customer_key = d.customer_key
 GROUP BY 1
 """)
+
+CATEGORY_REVIEW_DELIVERY_SQL = with_model(f"""
+, co AS (
+    SELECT DISTINCT lower(p.product_category_name) AS product_category_name, l.order_key
+    FROM delivered_lines l JOIN g_product p USING (product_key)
+), r AS (
+    SELECT order_key, count(*) AS n, sum(review_score) AS score_sum, count(review_score) AS scored
+    FROM g_fact_reviews GROUP BY 1
+)
+SELECT co.product_category_name, CAST(count(*) AS BIGINT) AS orders,
+       {_ratio('count(*) FILTER (WHERE o.is_late)', 'count(o.is_late)')} AS late_share,
+       CAST(coalesce(sum(r.n), 0) AS BIGINT) AS review_count,
+       CAST(sum(r.score_sum) AS DOUBLE) / sum(r.scored) AS avg_review_score
+FROM co JOIN g_order o USING (order_key) LEFT JOIN r USING (order_key)
+GROUP BY 1
+""")

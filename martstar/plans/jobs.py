@@ -207,6 +207,7 @@ state_revenue = _on_model(R.state_revenue)
 drill_across = _on_model(R.drill_across)
 seller_scorecard = _on_model(R.seller_scorecard)
 person_purchase_history = _on_model(R.person_purchase_history)
+category_review_delivery = _on_model(R.category_review_delivery)
 cohort_retention = _on_model(R.cohort_retention)
 state_delivery_performance = _on_model(R.state_delivery_performance)
 approx_delivered_customers = _on_model(R.approx_delivered_customers)

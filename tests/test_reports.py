@@ -22,6 +22,7 @@ CASES = [
     ("drill_across", reports.drill_across, reports_sql.DRILL_ACROSS_SQL, False),
     ("seller_scorecard", reports.seller_scorecard, reports_sql.SELLER_SCORECARD_SQL, False),
     ("person_purchase_history", reports.person_purchase_history, reports_sql.PERSON_PURCHASE_HISTORY_SQL, False),
+    ("category_review_delivery", reports.category_review_delivery, reports_sql.CATEGORY_REVIEW_DELIVERY_SQL, False),
     ("cohort_retention", reports.cohort_retention, reports_sql.COHORT_RETENTION_SQL, True),
     ("state_delivery_performance", reports.state_delivery_performance, reports_sql.STATE_DELIVERY_PERFORMANCE_SQL, False),
 ]
