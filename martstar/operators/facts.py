@@ -1,8 +1,8 @@
 """Gold facts built from silver tables and the same run's dimensions.
 
-All four facts resolve orders through one order lookup (order_id to
-order_key, customer_key and purchase date key), which is the modelled orders
-joined to the customer dimension. Each fact reduces its source to distinct
+The payment, sales and review facts resolve orders through one order lookup
+(order_id to order_key, customer_key and purchase date key) taken from the
+order fact, which is dim_order joined to the customer dimension. Each fact reduces its source to distinct
 rows first (exact repeats count once), then joins on equality of natural
 keys. Date keys are computed from timestamps, so no calendar lookup runs per
 row; calendar membership is a range test against the one-row bounds.
