@@ -48,6 +48,22 @@ class Warehouse:
         """Published gold (and optionally silver) tables, read from storage."""
         return cls(gold=gold, silver=silver)
 
+    @classmethod
+    def from_published(
+        cls, spark: SparkSession, gold_root: str, silver_root: str | None = None
+    ) -> "Warehouse":
+        """The current publication of a gold layer (and optionally of silver).
+
+        Raises ``ValueError`` when nothing has been published under the root.
+        """
+        from martstar.sources.publish import LayerStore
+
+        gold = LayerStore(spark, gold_root).read_current(GOLD_TABLES)
+        if gold is None:
+            raise ValueError(f"no gold publication under {gold_root}")
+        silver = LayerStore(spark, silver_root).read_current(RAW_TABLES) if silver_root else None
+        return cls(gold=gold, silver=silver)
+
     # ---- silver ---------------------------------------------------------
     @cached_property
     def silver(self) -> dict[str, DataFrame]:

@@ -140,7 +140,9 @@ def test_reports_on_published_gold_equal_reports_on_lineage(spark, small_dir):
     w = Warehouse.from_folder(spark, small_dir)
     root = tempfile.mkdtemp(prefix="gold-")
     RF.gold_refresh(spark, w.silver, root)
-    published = Warehouse.from_gold(LayerStore(spark, root).read_current(GOLD_TABLES), silver=w.silver)
+    with pytest.raises(ValueError):
+        Warehouse.from_published(spark, tempfile.mkdtemp(prefix="empty-"))
+    published = Warehouse.from_gold(Warehouse.from_published(spark, root).gold(), silver=w.silver)
     for job in (analytics.monthly_revenue, analytics.seller_performance, reports.kpi_summary,
                 reports.drill_across, reports.person_purchase_history):
         a, b = job(w), job(published)
