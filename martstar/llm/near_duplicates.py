@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martstar.llm.components import connected_components
@@ -24,10 +24,14 @@ from martstar.llm.text_blocks import U64, Words, first_of_each, mixed, row_sums,
 SHINGLE_WORDS = 5
 BANDS = 40
 PERCENT = 75
+#: Of the 128 sketch bits of two texts at similarity 0.75, 16 differ on average; more than this do once in a million pairs.
+SKETCH_DISTANCE = 36
+#: Rounds in which classes are compared with one other per bucket, before all that are left apart are compared with each other.
+STAR_ROUNDS = 3
 
 
 def _signatures(bands: int):
-    """Rows of (doc_id, n_shingles, set_high, set_low, bands) from (doc_id, text)."""
+    """Rows of (doc_id, n_shingles, set_high, set_low, sketch, bands) from (doc_id, text); the sketch has a bit of each signature value."""
     rng = np.random.default_rng(20)
     flips = rng.integers(0, 2**32, 2 * bands, dtype=np.uint32)
     factors = rng.integers(0, 2**31, 2 * bands, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -41,16 +45,20 @@ def _signatures(bands: int):
             sums = [row_sums(np.where(distinct, mixed(hashes * U64(k)), U64(0)), at) for k in (3, 5)]
             filled = np.flatnonzero(sizes)
             keys = np.zeros((len(filled), bands), np.uint64)
+            sketch = np.zeros((part.num_rows, 2), np.uint64)
             short = hashes.astype(np.uint32)
             for k in range(2 * bands if len(filled) else 0):
                 values = (short ^ flips[k]) * factors[k]
-                for reduce in (np.minimum, np.maximum):
-                    keys[:, k // 2] = mixed(keys[:, k // 2] * U64(31) + reduce.reduceat(values, at[filled]) + U64(k // 2 + 1))
+                for half, reduce in enumerate((np.minimum, np.maximum)):
+                    value = mixed(reduce.reduceat(values, at[filled]) + U64(k << 33))
+                    keys[:, k // 2] = mixed(keys[:, k // 2] * U64(31) + value)
+                    if k < 64:
+                        sketch[filled, half] |= (value & U64(1)) << U64(k)
             ends = np.zeros(part.num_rows + 1, np.int32)
             ends[1:] = np.cumsum(np.where(sizes > 0, bands, 0))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), pa.ListArray.from_arrays(ends, keys.reshape(-1).view(np.int64))],
-                ["doc_id", "n_shingles", "set_high", "set_low", "bands"],
+                [part.column("doc_id"), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), pa.array([*sketch.view(np.int64)], pa.list_(pa.int64())), pa.ListArray.from_arrays(ends, keys.reshape(-1).view(np.int64))],
+                ["doc_id", "n_shingles", "set_high", "set_low", "sketch", "bands"],
             )
 
     return run
@@ -84,6 +92,24 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return in_tasks(both, _confirmed(percent), f"a {kinds['a']}, b {kinds['b']}")
 
 
+def _close(x: str, y: str, percent: int) -> Column:
+    """Whether sizes allow the similarity and sketches make it likely."""
+    sizes = f"100 * least({x}.size, {y}.size) >= {percent} * greatest({x}.size, {y}.size)"
+    return F.expr(f"{sizes} and bit_count({x}.high ^ {y}.high) + bit_count({x}.low ^ {y}.low) <= {SKETCH_DISTANCE}")
+
+
+def _unsettled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
+    """The entries, with their component so far, of buckets that hold more than one component."""
+    labelled = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    several = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return labelled.join(several.select("key"), "key")
+
+
+def _joined(labels: DataFrame, links: DataFrame, work: Workspace) -> DataFrame:
+    """The components after adding ``links``."""
+    return labels if links.isEmpty() else connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links), work)
+
+
 def near_duplicates(documents: DataFrame, bands: int = BANDS, percent: int = PERCENT) -> DataFrame:
     """Groups documents that are linked by chains of similar texts.
 
@@ -94,9 +120,9 @@ def near_duplicates(documents: DataFrame, bands: int = BANDS, percent: int = PER
     (doc_id = component_id).
 
     Texts with equal sets form one class first, so that copies cost nothing
-    further. Within a bucket every class is compared with the bucket's smallest
-    one; then only classes of the same bucket that are still apart are compared
-    with each other. No pair within a settled group is ever listed.
+    further. In each of three rounds every class is compared with one other of its
+    bucket; then only classes of the same bucket that are still apart are
+    compared with each other. No pair within a settled group is ever listed.
 
     A null or blank text has no shingles and is linked with nothing; a shorter
     text than five words is one shingle. Repeated rows give repeated results. A
@@ -107,40 +133,34 @@ def near_duplicates(documents: DataFrame, bands: int = BANDS, percent: int = PER
     documents = documents.select("doc_id", "text")
     kind = dict(documents.dtypes)["doc_id"]
     marks = work.write(
-        in_tasks(documents, _signatures(bands), f"doc_id {kind}, n_shingles long, set_high long, set_low long, bands array<long>"), "signatures"
+        in_tasks(documents, _signatures(bands), f"doc_id {kind}, n_shingles long, set_high long, set_low long, sketch array<long>, bands array<long>"), "signatures"
     )
     sets = marks.where("n_shingles > 0 and doc_id is not null")
     classes = sets.groupBy("set_high", "set_low").agg(F.min("doc_id").alias("class"))
     members = work.write(sets.select("doc_id", "set_high", "set_low", "n_shingles").join(classes, ["set_high", "set_low"]).select("doc_id", "class"), "members").distinct()
     firsts = sets.join(members.where("doc_id = class").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    entries = firsts.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("bands").alias("key"))
-    hubs = entries.groupBy("key").agg(F.min(F.struct("id", "size")).alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = work.write(entries.join(hubs, "key"), "buckets")
-
-    close = lambda a, b: F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
+    size_and_sketch = (F.col("n_shingles").alias("size"), F.col("sketch")[0].alias("high"), F.col("sketch")[1].alias("low"))
+    entries = firsts.select(F.col("doc_id").alias("id"), *size_and_sketch, F.explode("bands").alias("key"))
+    buckets = work.write(entries.join(entries.groupBy("key").count().where("count > 1").drop("count"), "key"), "buckets")
     texts = documents.join(buckets.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
     texts = work.write(texts, "texts")
-    nearest = buckets.where("id <> hub.id").where(close("size", "hub.size")).groupBy(F.col("id").alias("a")).agg(F.min("hub.id").alias("b"))
-    links = work.write(_links(nearest, texts, percent), "links-to-hubs")
-    labels = connected_components(links, work)
-
-    labelled = buckets.select("key", "id", "size").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    parts = labelled.groupBy("key", "component").count()
-    largest = parts.groupBy("key").agg(F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("n")).where("n > 1")
-    mixed_buckets = work.write(labelled.join(largest.select("key", F.col("most.component").alias("main")), "key"), "unsettled")
-    apart = mixed_buckets.where("component <> main").select("key", F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("component").alias("component_a"))
-    pairs = (
-        apart.join(mixed_buckets, "key")
-        .where("component = main or component_a < component")
-        .where(close("size_a", "size"))
-        .groupBy(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-        .count()
-        .where("count > 1")
-        .select("a", "b")
-    )
-    more = work.write(_links(pairs, texts, percent), "links-within-buckets")
-    if not more.isEmpty():
-        labels = connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more), work)
+
+    labels = buckets.select("id", F.col("id").alias("component")).limit(0)
+    for turn in range(STAR_ROUNDS):
+        apart = _unsettled(buckets, labels)
+        hubs = apart.groupBy("key").agg(F.min_by(F.struct("id", "size", "high", "low", "component"), F.xxhash64("id", F.lit(turn)) if turn else F.col("id")).alias("hub"))
+        pairs = apart.alias("x").join(hubs, "key").where("x.component <> hub.component").where(_close("x", "hub", percent))
+        pairs = pairs.select(F.col("x.id").alias("a"), F.col("hub.id").alias("b"))
+        pairs = pairs.distinct() if turn else pairs.groupBy("a").agg(F.min("b").alias("b"))
+        labels = _joined(labels, work.write(_links(pairs, texts, percent), "links-to-hubs"), work)
+
+    apart = _unsettled(buckets, labels)
+    parts = apart.groupBy("key", "component").count()
+    largest = parts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
+    apart = work.write(apart.join(largest, "key"), "unsettled")
+    pairs = apart.where("component <> main").alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key")) & F.expr("y.component = y.main or x.component < y.component") & _close("x", "y", percent))
+    pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    labels = _joined(labels, work.write(_links(pairs, texts, percent), "links-within-buckets"), work)
 
     groups = members.join(labels, F.col("class") == F.col("id"), "left").select("doc_id", F.coalesce("component", "class").alias("component_id"))
     return marks.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
