@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martstar.llm.shared import in_tasks, labelled_sample
-from martstar.llm.text_blocks import Words, first_of_each, repeated, row_sums, text_slices
+from martstar.llm.text_blocks import Words, first_of_each, repeated, row_sums, text_slices, texts_in_slices
 
 PASSAGE_WORDS = 50
 HIDDEN, GATES = 24, 12
@@ -81,7 +81,9 @@ def fit_passages(texts: pa.Array, labels: np.ndarray, steps: int = 150) -> Passa
     """Fits whole bags by Adam, both labels weighing the same. None unless both labels occur."""
     if not 0 < labels.sum() < len(labels):
         return None
-    x, at = passage_features(texts)
+    parts = [passage_features(part) for part in texts_in_slices(texts)]
+    x = np.vstack([features for features, _ in parts])
+    at = np.append(0, np.cumsum(np.concatenate([np.diff(starts) for _, starts in parts])))
     model = PassageModel(x)
     weight = np.where(labels == 1, 0.5 / labels.sum(), 0.5 / (1 - labels).sum())
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in model.weights.items()}

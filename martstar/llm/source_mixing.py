@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martstar.llm.shared import Workspace, in_tasks, labelled_sample
-from martstar.llm.text_blocks import U64, Words, text_slices
+from martstar.llm.text_blocks import U64, Words, text_slices, texts_in_slices
 
 WORD_BUCKETS = 512
 STEPS = 40
@@ -33,8 +33,9 @@ def word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_domains(texts: pa.Array, domains: np.ndarray, steps: int = 300) -> np.ndarray:
     """Weights of a multinomial logistic regression, one column per domain; the last row is the bias."""
-    x = np.hstack([word_profiles(texts)[1], np.ones((len(texts), 1))])
-    truth = np.eye(domains.max() + 1)[domains]
+    x = np.vstack([word_profiles(part)[1].astype(np.float32) for part in texts_in_slices(texts)])
+    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    truth = np.eye(domains.max() + 1, dtype=np.float32)[domains]
     truth /= truth.sum(0) * truth.shape[1]
     weights = np.zeros((x.shape[1], truth.shape[1]))
     share = truth.sum(1, keepdims=True)

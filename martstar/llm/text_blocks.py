@@ -45,6 +45,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             start = stop
 
 
+def texts_in_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """A long column of texts in slices that fit the scanning of a block."""
+    for part in text_slices(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
+        yield part.column("text")
+
+
 def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts one after the other, and where each starts (one more entry than rows). A null is an empty text."""
     if isinstance(texts, pa.ChunkedArray):
