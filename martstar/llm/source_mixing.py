@@ -80,7 +80,7 @@ def mixing_rates(documents: DataFrame, label: str, targets: dict[str, float], si
     Minimises the squared gap between expected and wanted domain tokens, with
     gaps weighed by the inverse Gram matrix of the memberships, for which a
     full gradient step never overshoots. It ends when all gaps are under
-    ``tolerance`` of the tokens, when prices stand still (targets that no rates
+    ``tolerance`` of the tokens, when a step brings under 2 % (targets that no rates
     reach) or after 40 steps.
 
     Returns one row per input row: doc_id, n_tokens (words), posteriors (in the
@@ -109,14 +109,17 @@ def mixing_rates(documents: DataFrame, label: str, targets: dict[str, float], si
     shares = shares / max(shares.sum(), 1e-12)
     wanted = shares * (size * there.sum() if size is not None else np.max(there / np.maximum(shares, 1e-12), where=shares > 0, initial=0.0))
     steps: list[np.ndarray] = []
+    before = np.inf
     inverse = np.linalg.pinv(gram)
     for _ in range(STEPS if there.sum() else 0):
         rate = _rate(steps, least)
         now = members.select("n_tokens", "posteriors", rate.alias("rate")).agg(*(F.sum(F.col("rate") * F.col("n_tokens") * F.col("posteriors")[k]) for k in each)).first()
         gaps = wanted - np.array(now)
         prices = inverse @ gaps
-        if np.abs(gaps).max() <= tolerance * wanted.sum() or np.abs(prices).max() <= 1e-9:
+        loss = float(gaps @ prices)
+        if np.abs(gaps).max() <= tolerance * wanted.sum() or loss > 0.98 * before:
             break
+        before = loss
         steps.append(prices)
     place = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     rated = members.select("doc_id", "n_tokens", "posteriors", F.element_at(F.array(*map(F.lit, known)), place).alias("domain"), _rate(steps, least).alias("rate"))
