@@ -118,7 +118,7 @@ class Words:
         rows = self.rows
         total = np.zeros(n, np.uint64)
         for k in range(size):
-            total[: n - k] += self.hashes[k:] * _WINDOW_FACTORS[k]
+            total[: max(0, n - k)] += self.hashes[k:] * _WINDOW_FACTORS[k]
         whole = np.arange(n) + size <= self.at[1:][rows]
         if whole_short:
             short = np.flatnonzero((self.counts > 0) & (self.counts < size))
