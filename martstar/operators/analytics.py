@@ -126,7 +126,7 @@ def repeat_purchase_share(w) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("total_customers"))
     )
     total = per_type.agg(F.sum("total_customers").alias("_all"))
-    return per_type.crossJoin(total).select(
+    return per_type.crossJoin(F.broadcast(total)).select(
         "customer_type",
         "total_customers",
         round_half_away(F.col("total_customers") * 100.0 / F.col("_all"), 2).alias("percentage"),

@@ -88,7 +88,7 @@ def calendar_profile(bounds: DataFrame, calendar: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("days"),
         F.count_if(F.col("iso_year") != F.col("year")).alias("iso_year_mismatch_days"),
     )
-    return bounds.crossJoin(stats).select(
+    return bounds.crossJoin(F.broadcast(stats)).select(
         F.col("start_date").alias("first_date"),
         F.col("end_date").alias("last_date"),
         F.col("days").cast("long"),

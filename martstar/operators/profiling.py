@@ -124,6 +124,6 @@ def join_preflight(items: DataFrame, order_lookup: DataFrame, products: DataFram
     )
     source = lines.agg(F.count(F.lit(1)).cast("long").alias("source_lines"))
     kept = surviving.agg(F.count(F.lit(1)).cast("long").alias("surviving_lines"))
-    return source.crossJoin(kept).select(
+    return source.crossJoin(F.broadcast(kept)).select(
         "source_lines", "surviving_lines", (F.col("source_lines") - F.col("surviving_lines")).alias("lost_lines")
     )

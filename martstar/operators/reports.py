@@ -24,7 +24,7 @@ from martstar.operators.analytics import (
 def _with_share(df: DataFrame, value: str, share: str) -> DataFrame:
     """Add ``share`` = value / total over all rows (NULL when the total is 0)."""
     total = df.agg(F.sum(value).alias("_total"))
-    return df.crossJoin(total).withColumn(share, ratio(value, "_total")).drop("_total")
+    return df.crossJoin(F.broadcast(total)).withColumn(share, ratio(value, "_total")).drop("_total")
 
 
 def _line_value() -> Column:
@@ -59,7 +59,7 @@ def kpi_summary(w) -> DataFrame:
     late = w.dim_order.agg(
         F.count_if(~F.col("is_late")).alias("_on_time"), F.count(F.col("is_late")).alias("_known")
     )
-    return sales.crossJoin(persons).crossJoin(late).select(
+    return sales.crossJoin(F.broadcast(persons)).crossJoin(F.broadcast(late)).select(
         "orders",
         "lines",
         "total_revenue",
@@ -260,8 +260,12 @@ def _order_reviews(w) -> DataFrame:
     )
 
 
-def drill_across(w, date_role: str = "purchase") -> DataFrame:
-    """Sales, payments, reviews and fulfilment per month of a date role and status."""
+def drill_across(w, date_role: str = "purchase", by: tuple[str, ...] = ("year_month", "order_status")) -> DataFrame:
+    """Sales, payments, reviews and fulfilment by attributes of the order.
+
+    ``by`` names any of year_month (of the date role), order_status,
+    delivery_days_band and is_late.
+    """
     key = DATE_ROLES[date_role]
     sales = w.fact_sales.groupBy("order_key").agg(F.sum(_line_value()).alias("_sales"))
     paid = w.fact_payments.groupBy("order_key").agg(F.sum("payment_value").alias("_paid"))
@@ -269,10 +273,11 @@ def drill_across(w, date_role: str = "purchase") -> DataFrame:
         "order_key",
         F.when(F.col(key).isNotNull(), date_key_year_month(key)).alias("year_month"),
         label_key("order_status").alias("order_status"),
+        "delivery_days_band",
         "is_late",
     )
     joined = hub.join(sales, "order_key", "left").join(paid, "order_key", "left").join(_order_reviews(w), "order_key", "left")
-    return joined.groupBy("year_month", "order_status").agg(
+    return joined.groupBy(*by).agg(
         F.count(F.lit(1)).cast("long").alias("orders"),
         F.sum("_sales").cast("decimal(21,2)").alias("sales_value"),
         F.sum("_paid").cast("decimal(20,2)").alias("paid_value"),

@@ -231,14 +231,14 @@ def check_value_totals(
 ) -> DataFrame:
     """Decimal totals agree between silver and gold, and gold and a baseline."""
     parts = []
-    tol = F.lit(tolerance).cast("decimal(10,2)")
+    tol = F.lit(tolerance).cast("decimal(20,6)")
     for measure, s, g in VALUE_MEASURES:
         sv = silver[s].agg(F.sum(measure).cast("decimal(20,2)").alias("silver_value"))
         gv = gold[g].agg(F.sum(measure).cast("decimal(20,2)").alias("gold_value"))
         base = F.lit(baseline.get(measure)).cast("decimal(20,2)")
         ok = (F.abs(F.col("silver_value") - F.col("gold_value")) <= tol) & (F.abs(F.col("gold_value") - base) <= tol)
         parts.append(
-            sv.crossJoin(gv).select(F.lit(measure).alias("measure"), "silver_value", "gold_value", _status(ok).alias("status"))
+            sv.crossJoin(F.broadcast(gv)).select(F.lit(measure).alias("measure"), "silver_value", "gold_value", _status(ok).alias("status"))
         )
     return _union(parts)
 
@@ -279,7 +279,7 @@ def rule_payments_reconcile(fact_sales: DataFrame, fact_payments: DataFrame, tol
     paid = fact_payments.groupBy("order_key").agg(F.sum("payment_value").alias("paid_total"), F.lit(True).alias("_p"))
     both = sales.join(paid, "order_key", "full_outer")
     compared = F.col("_s").isNotNull() & F.col("_p").isNotNull()
-    gap = F.abs(F.col("sales_total") - F.col("paid_total")) > F.lit(tolerance).cast("decimal(10,2)")
+    gap = F.abs(F.col("sales_total") - F.col("paid_total")) > F.lit(tolerance).cast("decimal(20,6)")
     summary = both.agg(
         F.count_if(compared).cast("long").alias("orders_compared"),
         F.count_if(compared & F.coalesce(gap, F.lit(False))).cast("long").alias("mismatches"),
@@ -345,7 +345,7 @@ def check_calendar_coverage(gold: dict[str, DataFrame]) -> DataFrame:
     ok = F.when(
         F.col("min_date_key").isNull(), F.lit(True)
     ).otherwise((F.col("min_date_key") >= F.col("calendar_min")) & (F.col("max_date_key") <= F.col("calendar_max")))
-    return keys.crossJoin(cal).withColumn("status", _status(ok))
+    return keys.crossJoin(F.broadcast(cal)).withColumn("status", _status(ok))
 
 
 def check_key_consistency(silver: dict[str, DataFrame], gold: dict[str, DataFrame]) -> DataFrame:

@@ -21,6 +21,7 @@ from martstar.operators import cleaning as CL
 from martstar.operators import contracts as K
 from martstar.operators import profiling as P
 from martstar.operators import reports as R
+from martstar.operators import service
 from martstar.operators import validation as V
 from martstar.operators.keys import surrogate_keys as _surrogate_keys
 from martstar.plans import refresh as RF
@@ -204,7 +205,14 @@ discount_band_mix = _on_model(R.discount_band_mix)
 payment_mix = _on_model(R.payment_mix)
 age_segment_revenue = _on_model(R.age_segment_revenue)
 state_revenue = _on_model(R.state_revenue)
-drill_across = _on_model(R.drill_across)
+
+
+def drill_across(spark: SparkSession, folder: str, date_role: str = "purchase", by: tuple[str, ...] = ("year_month", "order_status")) -> DataFrame:
+    """Sales, payments, reviews and fulfilment by attributes of the order."""
+    return R.drill_across(warehouse(spark, folder), date_role, by)
+
+
+
 seller_scorecard = _on_model(R.seller_scorecard)
 person_purchase_history = _on_model(R.person_purchase_history)
 category_review_delivery = _on_model(R.category_review_delivery)
@@ -289,3 +297,14 @@ def check_key_consistency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {"DataFrame", "SparkSession", "Warehouse"}]
+
+
+# ---- service levels ----------------------------------------------------------
+def review_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from a review's creation to its answer, by month of creation."""
+    return service.review_response_time(read_table(spark, folder, "order_reviews"))
+
+
+def seller_delivery_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller, the share of lines handed to the carrier after their shipping limit date."""
+    return service.seller_delivery_sla(read_table(spark, folder, "order_items"), read_table(spark, folder, "line_handovers"))

@@ -5,10 +5,11 @@ comma separators, double-quote quoting with doubled inner quotes, LF row
 ends, NULL as an empty unquoted field and an empty string as ``""``.
 Fields bind to the declared schema by position; the header is skipped.
 
-Parsing is strict: any field that does not parse as its declared type fails
-the run (``FAILFAST``). Because Spark prunes unread CSV columns, a value
-check on a column nobody reads would be skipped; landing therefore writes
-every declared column, which parses every field.
+Parsing is strict: fields of every type but text are read as text first and
+must have the type's written form, so that nothing is rounded, regrouped or
+completed on the way in; any other field fails the run. Because Spark prunes
+unread CSV columns, a value check on a column nobody reads would be skipped;
+landing therefore writes every declared column, which checks every field.
 
 Quoted fields may hold CR LF, so extracts are read in multi-line mode, in
 which each file is parsed by one task: deliver large extracts as many files
@@ -17,7 +18,8 @@ so the landing job still spreads over the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martstar.sources.publish import LayerStore, count_rows, new_run_id
@@ -28,10 +30,41 @@ from martstar.sources.tables import RAW_SCHEMAS, RAW_TABLES
 _NULL_SENTINEL = "\u0000"
 
 
+def _written_form(kind: T.DataType) -> str:
+    """The pattern of a field of this type, without signs of grouping or more digits than the type holds."""
+    if isinstance(kind, T.DecimalType):
+        return rf"[+-]?[0-9]+(\.[0-9]{{1,{kind.scale}}}0*)?" if kind.scale else "[+-]?[0-9]+"
+    if isinstance(kind, T.IntegralType):
+        return "[+-]?[0-9]+"
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
+    return ".*"
+
+
+def _strict(field: T.StructField) -> Column:
+    """The field as its declared type; an error unless its text has that type's form and range."""
+    text = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return text
+    value = F.when(text.rlike(f"^{_written_form(field.dataType)}$"), text.try_cast(field.dataType))
+    fault = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text)).cast(field.dataType)
+    return F.when(text.isNotNull(), F.coalesce(value, fault)).alias(field.name)
+
+
+def as_text(schema: T.StructType) -> T.StructType:
+    """The same columns, all of them text."""
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
+
+
+def typed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Rows of text columns as the declared types; the first field of another form fails the job."""
+    return rows.select(*map(_strict, schema))
+
+
 def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read one extract under a declared schema, failing on the first bad field."""
-    return (
-        spark.read.schema(schema)
+    rows = (
+        spark.read.schema(as_text(schema))
         .option("header", True)
         .option("enforceSchema", True)
         .option("sep", ",")
@@ -42,6 +75,7 @@ def read_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    return typed(rows, schema)
 
 
 def extract_path(folder: str, table: str) -> str:

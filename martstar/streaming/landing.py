@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from martstar.sources.csv_landing import _NULL_SENTINEL
+from martstar.sources.csv_landing import _NULL_SENTINEL, as_text, typed
 from martstar.sources.tables import RAW_SCHEMAS
 
 
@@ -23,7 +23,7 @@ def read_extract_stream(
 ) -> DataFrame:
     """A streaming DataFrame over extract files dropped into ``folder``."""
     # Extracts may arrive as files or as folders of part files.
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(as_text(schema) if fmt == "csv" else schema).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
@@ -34,7 +34,7 @@ def read_extract_stream(
             .option("multiLine", True)
             .option("mode", "FAILFAST")
         )
-        return reader.csv(folder)
+        return typed(reader.csv(folder), schema)
     return reader.format(fmt).load(folder)
 
 

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables and a SQL oracle.
+"""The test tables, a SQL oracle over them, and row comparison.
 
 The folder holding the sf0.001, sf0.01, sf0.1 and odd table sets comes from
 the TEST_DATA_DIR environment variable.
@@ -9,12 +9,9 @@ from __future__ import annotations
 import decimal
 import math
 import os
-import tempfile
 
 import duckdb
-import pytest
 
-from martstar.session import local_session
 from martstar.sources.tables import RAW_TABLES
 
 
@@ -26,23 +23,6 @@ def table_set(name: str) -> str:
     return os.path.join(data_root(), name)
 
 
-@pytest.fixture(scope="session")
-def spark():
-    session = local_session(cores=4, shuffle_partitions=8, app="martstar-tests")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martstar-tests-"))
-    yield session
-
-
-@pytest.fixture(scope="session")
-def small_dir() -> str:
-    return table_set("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return table_set("odd")
-
-
 def oracle(folder: str, sql: str, tables=RAW_TABLES):
     """Run ``sql`` in DuckDB over the Parquet tables of ``folder``; rows as tuples."""
     con = duckdb.connect()

@@ -4,7 +4,7 @@ import pytest
 
 from martstar.operators import analytics, analytics_sql
 from martstar.plans.model import Warehouse
-from conftest import assert_same_rows, oracle
+from table_oracle import assert_same_rows, oracle
 
 CASES = [
     ("monthly_revenue", analytics.monthly_revenue, analytics_sql.MONTHLY_REVENUE_SQL, True),
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder_and_model(request, spark):
-    from conftest import table_set
+    from table_oracle import table_set
 
     folder = table_set(request.param)
     return folder, Warehouse.from_folder(spark, folder)

@@ -5,7 +5,7 @@ import pytest
 from martstar.operators import model_queries_sql as MS
 from martstar.operators import validation_sql as VS
 from martstar.plans import jobs
-from conftest import assert_same_rows, oracle, table_set
+from table_oracle import assert_same_rows, oracle, table_set
 
 CASES = [
     ("null_profile", jobs.null_profile, MS.NULL_PROFILE_SQL),

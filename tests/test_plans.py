@@ -7,7 +7,7 @@ import re
 import pytest
 
 from martstar.plans import jobs
-from conftest import table_set
+from table_oracle import table_set
 
 PLANNED = [
     "dim_order",

@@ -53,6 +53,20 @@ def test_landing_keeps_values_exactly(spark):
     assert g[1]["zip_code_prefix"] == "00501 " and g[1]["geolocation_state"] == ""
 
 
+@pytest.mark.parametrize(
+    "table, good, bad",
+    [("order_items", "10.00", "10.005"), ("order_items", "10.00", '"1,000.00"'), ("order_headers", "2020-03-10 10:00:00", "2020"), ("order_payments", ",1,12.00", ",1.5,12.00")],
+)
+def test_values_that_would_change_on_the_way_fail_the_run(spark, table, good, bad):
+    root = tempfile.mkdtemp(prefix="land-")
+    write_extracts(f"{root}/good", GOOD)
+    run, _ = land_bronze(spark, f"{root}/good", f"{root}/bronze")
+    write_extracts(f"{root}/bad", GOOD | {table: [row.replace(good, bad, 1) for row in GOOD[table]]})
+    with pytest.raises(Exception):
+        land_bronze(spark, f"{root}/bad", f"{root}/bronze")
+    assert LayerStore(spark, f"{root}/bronze").current_run() == run
+
+
 def test_bad_value_in_any_column_fails_and_keeps_previous_bronze(spark):
     root = tempfile.mkdtemp(prefix="land-")
     write_extracts(f"{root}/good", GOOD)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from martstar.operators import analytics, reports, reports_sql
 from martstar.plans.model import Warehouse
-from conftest import assert_same_rows, oracle, table_set
+from minidata import D, base_rows, frames, payment, review
+from table_oracle import assert_same_rows, oracle, table_set
 
 CASES = [
     ("kpi_summary", reports.kpi_summary, reports_sql.KPI_SUMMARY_SQL, False),
@@ -73,3 +74,15 @@ def test_approx_quantiles_within_rank_bound(folder_and_model):
             hi = n - values[::-1].index(v)
             # some occurrence of v must lie within 0.01 * n of the exact rank
             assert lo - 0.01 * n <= exact_rank <= hi + 0.01 * n
+
+
+def test_drill_across_by_hand(spark):
+    """Two lines, two payments and two reviews of one order count once each, whatever the attributes."""
+    rows = base_rows()
+    rows["order_payments"] = [payment("o1", 1, "30.00"), payment("o1", 2, "5.00")]
+    rows["order_reviews"] = [review("r1", "o1", 5), review("r2", "o1", 2)]
+    w = Warehouse(frames(spark, rows))
+    measures = (1, D("35.00"), D("35.00"), 2, 3.5, 0)
+    assert [tuple(r) for r in reports.drill_across(w).collect()] == [("2020-03", "delivered", *measures)]
+    assert [tuple(r)[1:] for r in reports.drill_across(w, by=("delivery_days_band",)).collect()] == [measures]
+    assert [tuple(r) for r in reports.drill_across(w, by=("is_late",)).collect()] == [(False, *measures)]
