@@ -24,17 +24,19 @@ from martstar.llm.text_blocks import U64, Words, first_of_each, mixed, row_sums,
 SHINGLE_WORDS = 5
 BANDS = 40
 PERCENT = 75
-#: Of the 128 sketch bits of two texts at similarity 0.75, 16 differ on average; more than this do once in a million pairs.
-SKETCH_DISTANCE = 36
+#: Hash functions behind a sketch (each gives two bits), and the most bits in which two texts at similarity 0.75 differ but once in a million pairs (an eighth on average).
+SKETCH, SKETCH_DISTANCE = 64, 36
+#: The same for the fine sketches of the few texts that the coarse ones can't tell from links: texts below a similarity of 0.68 seldom pass.
+FINE_SKETCH, FINE_SKETCH_DISTANCE = 1024, 331
 #: Rounds in which classes are compared with one other per bucket, before all that are left apart are compared with each other.
 STAR_ROUNDS = 3
 
 
-def _signatures(bands: int):
-    """Rows of (doc_id, n_shingles, set_high, set_low, sketch, bands) from (doc_id, text); the sketch has a bit of each signature value."""
-    rng = np.random.default_rng(20)
-    flips = rng.integers(0, 2**32, 2 * bands, dtype=np.uint32)
-    factors = rng.integers(0, 2**31, 2 * bands, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+def _signatures(bands: int, sketched: int = SKETCH):
+    """Rows of (doc_id, n_shingles, set_high, set_low, sketch, bands) from (doc_id, text); the sketch has a bit of each value of the first ``sketched`` functions."""
+    functions = max(2 * bands, sketched)
+    seeds = np.random.default_rng(20).integers(0, 2**64, functions, dtype=np.uint64)
+    flips, factors = seeds.astype(np.uint32), (seeds >> U64(32)).astype(np.uint32) | np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -45,15 +47,16 @@ def _signatures(bands: int):
             sums = [row_sums(np.where(distinct, mixed(hashes * U64(k)), U64(0)), at) for k in (3, 5)]
             filled = np.flatnonzero(sizes)
             keys = np.zeros((len(filled), bands), np.uint64)
-            sketch = np.zeros((part.num_rows, 2), np.uint64)
+            sketch = np.zeros((part.num_rows, sketched // 32), np.uint64)
             short = hashes.astype(np.uint32)
-            for k in range(2 * bands if len(filled) else 0):
+            for k in range(functions if len(filled) else 0):
                 values = (short ^ flips[k]) * factors[k]
                 for half, reduce in enumerate((np.minimum, np.maximum)):
                     value = mixed(reduce.reduceat(values, at[filled]) + U64(k << 33))
-                    keys[:, k // 2] = mixed(keys[:, k // 2] * U64(31) + value)
-                    if k < 64:
-                        sketch[filled, half] |= (value & U64(1)) << U64(k)
+                    if k < 2 * bands:
+                        keys[:, k // 2] = mixed(keys[:, k // 2] * U64(31) + value)
+                    if k < sketched:
+                        sketch[filled, k // 64 * 2 + half] |= (value & U64(1)) << U64(k % 64)
             ends = np.zeros(part.num_rows + 1, np.int32)
             ends[1:] = np.cumsum(np.where(sizes > 0, bands, 0))
             yield pa.RecordBatch.from_arrays(
@@ -98,6 +101,12 @@ def _close(x: str, y: str, percent: int) -> Column:
     return F.expr(f"{sizes} and bit_count({x}.high ^ {y}.high) + bit_count({x}.low ^ {y}.low) <= {SKETCH_DISTANCE}")
 
 
+def _closer() -> Column:
+    """Whether fine sketches make the similarity likely, asked in the first bucket that two entries share."""
+    apart = " + ".join(f"bit_count(x.sketch[{k}] ^ y.sketch[{k}])" for k in range(FINE_SKETCH // 32))
+    return F.expr(f"{apart} <= {FINE_SKETCH_DISTANCE} and array_intersect(x.bands, y.bands)[0] = x.key")
+
+
 def _unsettled(buckets: DataFrame, labels: DataFrame) -> DataFrame:
     """The entries, with their component so far, of buckets that hold more than one component."""
     labelled = buckets.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -121,8 +130,9 @@ def near_duplicates(documents: DataFrame, bands: int = BANDS, percent: int = PER
 
     Texts with equal sets form one class first, so that copies cost nothing
     further. In each of three rounds every class is compared with one other of its
-    bucket; then only classes of the same bucket that are still apart are
-    compared with each other. No pair within a settled group is ever listed.
+    bucket. Classes of the same bucket that are still apart then get finer
+    sketches, and each pair of them whose sketches are close is compared once.
+    No pair within a settled group is ever listed.
 
     A null or blank text has no shingles and is linked with nothing; a shorter
     text than five words is one shingle. Repeated rows give repeated results. A
@@ -132,9 +142,8 @@ def near_duplicates(documents: DataFrame, bands: int = BANDS, percent: int = PER
     work = Workspace(documents.sparkSession, "near-duplicates")
     documents = documents.select("doc_id", "text")
     kind = dict(documents.dtypes)["doc_id"]
-    marks = work.write(
-        in_tasks(documents, _signatures(bands), f"doc_id {kind}, n_shingles long, set_high long, set_low long, sketch array<long>, bands array<long>"), "signatures"
-    )
+    signature = f"doc_id {kind}, n_shingles long, set_high long, set_low long, sketch array<long>, bands array<long>"
+    marks = work.write(in_tasks(documents, _signatures(bands), signature), "signatures")
     sets = marks.where("n_shingles > 0 and doc_id is not null")
     classes = sets.groupBy("set_high", "set_low").agg(F.min("doc_id").alias("class"))
     members = work.write(sets.select("doc_id", "set_high", "set_low", "n_shingles").join(classes, ["set_high", "set_low"]).select("doc_id", "class"), "members").distinct()
@@ -158,8 +167,11 @@ def near_duplicates(documents: DataFrame, bands: int = BANDS, percent: int = PER
     parts = apart.groupBy("key", "component").count()
     largest = parts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     apart = work.write(apart.join(largest, "key"), "unsettled")
-    pairs = apart.where("component <> main").alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key")) & F.expr("y.component = y.main or x.component < y.component") & _close("x", "y", percent))
-    pairs = pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    unsettled_texts = texts.join(apart.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    fine = work.write(in_tasks(unsettled_texts, _signatures(bands, FINE_SKETCH), signature), "fine-signatures")
+    apart = apart.join(fine.select(F.col("doc_id").alias("id"), "sketch", "bands"), "id")
+    pairs = apart.where("component <> main").alias("x").join(apart.alias("y"), (F.col("x.key") == F.col("y.key")) & F.expr("y.component = y.main or x.component < y.component") & _close("x", "y", percent) & _closer())
+    pairs = pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     labels = _joined(labels, work.write(_links(pairs, texts, percent), "links-within-buckets"), work)
 
     groups = members.join(labels, F.col("class") == F.col("id"), "left").select("doc_id", F.coalesce("component", "class").alias("component_id"))
