@@ -1,8 +1,9 @@
 """Gold dimensions built from silver tables.
 
 Each builder reduces its input to one row per natural key (exact repeats
-count once), then adds a dense surrogate key with
-:func:`martstar.operators.keys.with_surrogate_key`.
+count once), then adds its key: a dense surrogate key, or with
+``add_key=with_row_key`` one that needs no shuffle (see
+:mod:`martstar.operators.keys`).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martstar.functions import date_key, days_between, status_is
 from martstar.operators.calendar import in_calendar
-from martstar.operators.keys import BUCKET, bucketed, with_surrogate_key
+from martstar.operators.keys import with_surrogate_key
 
 
 def customer_classification(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -39,12 +40,11 @@ def customer_classification(customers: DataFrame, orders: DataFrame) -> DataFram
     )
 
 
-def dim_customer(customers: DataFrame, classification: DataFrame) -> DataFrame:
+def dim_customer(customers: DataFrame, classification: DataFrame, add_key=with_surrogate_key) -> DataFrame:
     """One keyed row per customer record, with the person's buyer type.
 
     Records are de-duplicated first (map-side partial aggregation collapses
-    copies however many there are), then keyed after one shuffle on the key
-    bucket; the join to the person-grain classification follows as a
+    copies however many there are), then keyed; the join to the person-grain classification follows as a
     shuffle join, where adaptive execution splits the partition of a person
     holding many records.
     """
@@ -57,8 +57,7 @@ def dim_customer(customers: DataFrame, classification: DataFrame) -> DataFrame:
         "customer_zip_code_prefix",
         "customer_segment",
     ]
-    records = bucketed(customers.select(*cols).distinct(), "customer_id")
-    keyed = with_surrogate_key(records, "customer_id", "customer_key")
+    keyed = add_key(customers.select(*cols).distinct(), "customer_id", "customer_key")
     typed = keyed.join(classification.select("customer_unique_id", "customer_type"), "customer_unique_id", "left")
     return typed.select("customer_key", *cols, "customer_type")
 
@@ -71,7 +70,7 @@ def dim_geolocation(geolocation: DataFrame) -> DataFrame:
     return with_surrogate_key(zips, "zip_code_prefix", "zip_code_key")
 
 
-def dim_product(products: DataFrame) -> DataFrame:
+def dim_product(products: DataFrame, add_key=with_surrogate_key) -> DataFrame:
     rows = products.select(
         "product_id",
         "product_category_name",
@@ -84,10 +83,10 @@ def dim_product(products: DataFrame) -> DataFrame:
         "cost",
         "price",
     )
-    return with_surrogate_key(bucketed(rows.distinct(), "product_id"), "product_id", "product_key")
+    return add_key(rows.distinct(), "product_id", "product_key")
 
 
-def dim_seller(sellers: DataFrame) -> DataFrame:
+def dim_seller(sellers: DataFrame, add_key=with_surrogate_key) -> DataFrame:
     rows = sellers.select(
         "seller_id",
         "seller_company_name",
@@ -96,7 +95,7 @@ def dim_seller(sellers: DataFrame) -> DataFrame:
         "seller_contact_age",
         "seller_zip_code_prefix",
     )
-    return with_surrogate_key(bucketed(rows.distinct(), "seller_id"), "seller_id", "seller_key")
+    return add_key(rows.distinct(), "seller_id", "seller_key")
 
 
 def delivery_band(days: str | F.Column) -> F.Column:
@@ -113,7 +112,7 @@ def delivery_band(days: str | F.Column) -> F.Column:
 DELIVERY_BANDS = ("Unknown", "Fast", "Normal", "Slow", "Very Slow")
 
 
-def modelled_orders(orders: DataFrame, bounds: DataFrame) -> DataFrame:
+def modelled_orders(orders: DataFrame, bounds: DataFrame, add_key=with_surrogate_key) -> DataFrame:
     """Orders that enter the star schema, with keys, band and lateness.
 
     An order is modelled when its purchase, approval and estimate times are
@@ -121,9 +120,8 @@ def modelled_orders(orders: DataFrame, bounds: DataFrame) -> DataFrame:
     one-row table, joined by a broadcast nested-loop join. Carries
     ``customer_id`` and the timestamps for the facts. Exact repeats are
     removed first, with map-side partial aggregation, so even a row copied
-    into a third of the table costs one row per task in the shuffle; the
-    calendar test and the key ranking then run after one shuffle on the
-    order key's bucket.
+    into a third of the table costs one row per task in the shuffle; only
+    orders that pass the calendar test are keyed.
     """
     selected = orders.select(
         "order_id",
@@ -135,7 +133,7 @@ def modelled_orders(orders: DataFrame, bounds: DataFrame) -> DataFrame:
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
     )
-    distinct_orders = bucketed(selected.distinct(), "order_id")
+    distinct_orders = selected.distinct()
     purchase = F.to_date("order_purchase_timestamp")
     approved = F.to_date("order_approved_at")
     estimate = F.to_date("order_estimated_delivery_date")
@@ -152,6 +150,7 @@ def modelled_orders(orders: DataFrame, bounds: DataFrame) -> DataFrame:
         "order_approved_at",
         "order_delivered_carrier_date",
         "order_delivered_customer_date",
+        "order_estimated_delivery_date",
         date_key(purchase).alias("order_purchase_date_key"),
         date_key(approved).alias("order_approved_date_key"),
         F.when(in_calendar(carrier), date_key(carrier)).alias("order_delivered_carrier_date_key"),
@@ -159,9 +158,8 @@ def modelled_orders(orders: DataFrame, bounds: DataFrame) -> DataFrame:
         date_key(estimate).alias("order_estimated_delivery_date_key"),
         delivery_band(days).alias("delivery_days_band"),
         F.when(delivered.isNotNull(), delivered > estimate).alias("is_late"),
-        BUCKET,
     )
-    return with_surrogate_key(shaped, "order_id", "order_key")
+    return add_key(shaped, "order_id", "order_key")
 
 
 DIM_ORDER_COLUMNS = (

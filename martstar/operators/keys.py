@@ -9,11 +9,13 @@ is partitioned, and an independent SQL engine with ``md5`` and
 
 Plan: a dimension first removes exact repeats (a distinct with map-side
 partial aggregation, so copies never pile up in one task), then its rows,
-now one per key, are hash-partitioned once by bucket (:func:`bucketed`).
-That one shuffle serves both the ``row_number`` within each bucket and the
-per-bucket counts, neither of which shuffles again. The counts (at most
-65,537 rows, fixed by the hash width, not by the data) are turned into
-start offsets and broadcast back.
+now one per key, are hash-partitioned by bucket (:func:`bucketed`) for the
+``row_number`` within each bucket. The per-bucket counts (at most 65,537
+rows, fixed by the hash width, not by the data) are turned into start
+offsets and broadcast back.
+
+Reports that only join on keys and never show them need no dense numbers:
+:func:`with_row_key` names a row by its own content, without any shuffle.
 """
 
 from __future__ import annotations
@@ -46,8 +48,7 @@ def with_surrogate_key(df: DataFrame, natural_key: str, key_name: str) -> DataFr
     """Add ``key_name`` (1..n) as the first column of a table keyed by ``natural_key``.
 
     ``df`` must hold one row per natural key; the dimension builders reduce
-    their input first, ideally after :func:`bucketed` so the reduction and
-    the ranking share one shuffle.
+    their input first.
     """
     base = df if BUCKET in df.columns else bucketed(df, natural_key)
     out_cols = [c for c in df.columns if c != BUCKET]
@@ -60,6 +61,17 @@ def with_surrogate_key(df: DataFrame, natural_key: str, key_name: str) -> DataFr
     return keyed.select((F.col("_offset") + F.col("_rank")).cast("long").alias(key_name), *out_cols)
 
 
+def with_row_key(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:
+    """Add ``key_name``, a text made of the natural key and a hash of the other columns, as the first column.
+
+    Like a surrogate key it tells apart rows that share a natural key but
+    differ elsewhere. The columns must be the same whenever they are
+    computed, which rules out averages of doubles.
+    """
+    others = [c for c in df.columns if c != natural_key]
+    return df.select(F.concat_ws(" ", natural_key, F.hex(F.xxhash64(*others))).alias(key_name), "*")
+
+
 def surrogate_keys(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:
     """One row per distinct ``natural_key`` of ``df`` with its key in 1..n."""
     keys = bucketed(df.select(natural_key).distinct(), natural_key)

@@ -1,8 +1,8 @@
 """Report measures: headline figures, mixes, retention, seasonality and
 cross-fact scorecards over the gold star schema.
 
-Shares are taken against a one-row total joined back to the (small)
-grouped result, never with a window over fact rows. Measures that combine
+Shares are taken against a window total over the (small) grouped result,
+never over fact rows. Measures that combine
 facts reduce each fact to one row per order first, so an order with three
 lines and two payments counts each once.
 """
@@ -23,8 +23,8 @@ from martstar.operators.analytics import (
 
 def _with_share(df: DataFrame, value: str, share: str) -> DataFrame:
     """Add ``share`` = value / total over all rows (NULL when the total is 0)."""
-    total = df.agg(F.sum(value).alias("_total"))
-    return df.crossJoin(F.broadcast(total)).withColumn(share, ratio(value, "_total")).drop("_total")
+    total = F.sum(value).over(Window.partitionBy())
+    return df.withColumn("_total", total).withColumn(share, ratio(value, "_total")).drop("_total")
 
 
 def _line_value() -> Column:

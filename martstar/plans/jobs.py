@@ -35,6 +35,11 @@ def warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse.from_folder(spark, folder)
 
 
+def report_model(spark: SparkSession, folder: str) -> Warehouse:
+    """The model for jobs that join on keys but don't return them."""
+    return Warehouse.from_folder(spark, folder, dense_keys=False)
+
+
 # ---- refresh pipelines ---------------------------------------------------------
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw tables, stage silver, and report the 28 constraint counts."""
@@ -175,7 +180,7 @@ fact_reviews = _gold("fact_reviews")
 # ---- business questions and reports --------------------------------------------
 def _on_model(fn):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return fn(warehouse(spark, folder))
+        return fn(report_model(spark, folder))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -209,7 +214,7 @@ state_revenue = _on_model(R.state_revenue)
 
 def drill_across(spark: SparkSession, folder: str, date_role: str = "purchase", by: tuple[str, ...] = ("year_month", "order_status")) -> DataFrame:
     """Sales, payments, reviews and fulfilment by attributes of the order."""
-    return R.drill_across(warehouse(spark, folder), date_role, by)
+    return R.drill_across(report_model(spark, folder), date_role, by)
 
 
 
@@ -253,36 +258,36 @@ def check_set_equality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_value_totals(spark: SparkSession, folder: str) -> DataFrame:
-    w, silver, gold = _checks_input(spark, folder)
+    w = report_model(spark, folder)
     _, money, _ = RF.source_baselines(spark, w.raw)
-    return V.check_value_totals(spark, silver, gold, money)
+    return V.check_value_totals(spark, w.silver, w.gold(), money)
 
 
 def rule_canceled_undelivered(spark: SparkSession, folder: str) -> DataFrame:
-    return V.rule_canceled_undelivered(warehouse(spark, folder).dim_order)
+    return V.rule_canceled_undelivered(report_model(spark, folder).dim_order)
 
 
 def rule_delivered_has_date(spark: SparkSession, folder: str) -> DataFrame:
-    return V.rule_delivered_has_date(warehouse(spark, folder).dim_order)
+    return V.rule_delivered_has_date(report_model(spark, folder).dim_order)
 
 
 def rule_reviews_delivered(spark: SparkSession, folder: str) -> DataFrame:
-    w = warehouse(spark, folder)
+    w = report_model(spark, folder)
     return V.rule_reviews_delivered(w.fact_reviews, w.dim_order)
 
 
 def rule_payments_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    w = warehouse(spark, folder)
+    w = report_model(spark, folder)
     return V.rule_payments_reconcile(w.fact_sales, w.fact_payments)
 
 
 def rule_purchase_date_agrees(spark: SparkSession, folder: str) -> DataFrame:
-    w = warehouse(spark, folder)
+    w = report_model(spark, folder)
     return V.rule_purchase_date_agrees(w.fact_orders, w.dim_order)
 
 
 def rule_unknown_band_count(spark: SparkSession, folder: str) -> DataFrame:
-    w = warehouse(spark, folder)
+    w = report_model(spark, folder)
     _, _, unknown = RF.source_baselines(spark, w.raw)
     return V.rule_unknown_band_count(w.dim_order, unknown)
 

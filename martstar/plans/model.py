@@ -19,6 +19,7 @@ from martstar.operators import calendar as cal
 from martstar.operators import dimensions as dims
 from martstar.operators import facts
 from martstar.operators.cleaning import clean_all
+from martstar.operators.keys import with_row_key, with_surrogate_key
 from martstar.sources.raw import read_raw
 from martstar.sources.tables import GOLD_TABLES, RAW_TABLES
 
@@ -32,16 +33,22 @@ class Warehouse:
         load_ts: _dt.datetime | None = None,
         gold: dict[str, DataFrame] | None = None,
         silver: dict[str, DataFrame] | None = None,
+        dense_keys: bool = True,
     ):
         self.raw = raw or {}
         self.load_ts = load_ts or _dt.datetime.now().replace(microsecond=0)
         self._gold = dict(gold or {})
         self._silver = dict(silver or {})
+        self._add_key = with_surrogate_key if dense_keys else with_row_key
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, load_ts: _dt.datetime | None = None) -> "Warehouse":
-        """Raw extracts stored as ``<folder>/<table>.parquet``."""
-        return cls(read_raw(spark, folder, RAW_TABLES), load_ts)
+    def from_folder(cls, spark: SparkSession, folder: str, load_ts: _dt.datetime | None = None, dense_keys: bool = True) -> "Warehouse":
+        """Raw extracts stored as ``<folder>/<table>.parquet``.
+
+        Without ``dense_keys`` orders, customers, products and sellers have text
+        keys that need no shuffle: enough for reports, which join on keys but don't show them.
+        """
+        return cls(read_raw(spark, folder, RAW_TABLES), load_ts, dense_keys=dense_keys)
 
     @classmethod
     def from_gold(cls, gold: dict[str, DataFrame], silver: dict[str, DataFrame] | None = None) -> "Warehouse":
@@ -94,11 +101,11 @@ class Warehouse:
 
     @cached_property
     def modelled_orders(self) -> DataFrame:
-        return dims.modelled_orders(self.silver["order_headers"], self.bounds)
+        return dims.modelled_orders(self.silver["order_headers"], self.bounds, self._add_key)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._pick("dim_customer", lambda: dims.dim_customer(self.silver["customers"], self.classification))
+        return self._pick("dim_customer", lambda: dims.dim_customer(self.silver["customers"], self.classification, self._add_key))
 
     @cached_property
     def dim_geolocation(self) -> DataFrame:
@@ -106,11 +113,11 @@ class Warehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._pick("dim_product", lambda: dims.dim_product(self.silver["products"]))
+        return self._pick("dim_product", lambda: dims.dim_product(self.silver["products"], self._add_key))
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return self._pick("dim_seller", lambda: dims.dim_seller(self.silver["sellers"]))
+        return self._pick("dim_seller", lambda: dims.dim_seller(self.silver["sellers"], self._add_key))
 
     @cached_property
     def dim_date(self) -> DataFrame:

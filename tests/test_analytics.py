@@ -26,7 +26,7 @@ def folder_and_model(request, spark):
     from table_oracle import table_set
 
     folder = table_set(request.param)
-    return folder, Warehouse.from_folder(spark, folder)
+    return folder, Warehouse.from_folder(spark, folder, dense_keys=False)
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])

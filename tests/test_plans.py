@@ -51,6 +51,12 @@ def test_scans_read_only_needed_columns(spark):
     assert reviews and all("review_comment_message" not in s for s in reviews)
 
 
+@pytest.mark.parametrize("name", ["monthly_revenue", "discount_band_mix", "check_value_totals"])
+def test_reports_rank_no_keys(spark, name):
+    text = plan_text(getattr(jobs, name)(spark, table_set("sf0.001")))
+    assert "row_number" not in text and "_key_bucket" not in text
+
+
 def test_nested_loop_joins_only_meet_one_row_bounds(spark):
     text = plan_text(jobs.fact_sales(spark, table_set("sf0.001")))
     # every nested-loop join broadcasts its right side, the one-row calendar bounds

@@ -32,7 +32,7 @@ CASES = [
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder_and_model(request, spark):
     folder = table_set(request.param)
-    return folder, Warehouse.from_folder(spark, folder)
+    return folder, Warehouse.from_folder(spark, folder, dense_keys=False)
 
 
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
