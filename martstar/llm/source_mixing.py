@@ -1,7 +1,8 @@
 """Soft-membership mixing: how often to show each document so that domains reach their target shares.
 
 A classifier fitted on labelled documents gives every document a posterior
-over domains, not one domain. A projected-gradient solver then finds one
+over domains, not one domain; it learns from word profiles made in tasks, so
+that no text passes through the driver. A projected-gradient solver then finds one
 non-negative rate per document, such that the expected tokens of every domain
 match the targets. Documents stay distributed: a step sends one number per
 domain to the driver and back.
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martstar.llm.shared import Workspace, in_tasks, labelled_sample
-from martstar.llm.text_blocks import U64, Words, text_slices, texts_in_slices
+from martstar.llm.text_blocks import U64, Words, text_slices
 
 WORD_BUCKETS = 512
 STEPS = 40
@@ -31,10 +32,17 @@ def word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.counts, np.sqrt(counts / np.maximum(1, words.counts)[:, None])
 
 
-def fit_domains(texts: pa.Array, domains: np.ndarray, steps: int = 300) -> np.ndarray:
+def _labelled_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (doc_id, domain, profile) from (doc_id, domain, text); a profile is WORD_BUCKETS half-precision numbers."""
+    for part in text_slices(batches):
+        profiles = word_profiles(part.column("text"))[1].astype(np.float16)
+        yield part.select(["doc_id", "domain"]).append_column("profile", pa.array([row.tobytes() for row in profiles], pa.binary()))
+
+
+def fit_domains(profiles: np.ndarray, domains: np.ndarray, steps: int = 300) -> np.ndarray:
     """Weights of a multinomial logistic regression, one column per domain; the last row is the bias."""
-    x = np.vstack([word_profiles(part)[1].astype(np.float32) for part in texts_in_slices(texts)])
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+    x = np.ones((len(profiles), WORD_BUCKETS + 1), np.float32)
+    x[:, :-1] = profiles
     truth = np.eye(domains.max() + 1, dtype=np.float32)[domains]
     truth /= truth.sum(0) * truth.shape[1]
     weights = np.zeros((x.shape[1], truth.shape[1]))
@@ -92,13 +100,15 @@ def mixing_rates(documents: DataFrame, label: str, targets: dict[str, float], si
     """
     work = Workspace(documents.sparkSession, "source-mixing")
     kind = dict(documents.dtypes)["doc_id"]
-    sample = labelled_sample(documents.select("doc_id", "text", F.col(label).alias("domain")), "domain", labelled_rows).orderBy("doc_id").toPandas()
+    labelled = labelled_sample(documents.select("doc_id", F.col(label).alias("domain"), "text"), "domain", labelled_rows)
+    sample = in_tasks(labelled, _labelled_profiles, f"doc_id {kind}, domain {dict(labelled.dtypes)['domain']}, profile binary").toPandas().sort_values(["doc_id", "profile"])
     copies = F.floor(F.col("rate") + F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("copies")), F.lit(1 << 40)) / float(1 << 40)).alias("copies")
     known = sorted(set(sample["domain"]))
     if not known:
         counts = documents.select("doc_id", F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("([^\\x20\\x09-\\x0D]+)"))).cast("long").alias("n_tokens"))
         return counts.select("*", F.lit(None).cast("array<double>").alias("posteriors"), F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"), F.lit(1).cast("long").alias("copies"))
-    weights = fit_domains(pa.array(sample["text"], pa.string()), np.array([known.index(d) for d in sample["domain"]]))
+    profiles = np.frombuffer(b"".join(sample["profile"]), np.float16).reshape(-1, WORD_BUCKETS)
+    weights = fit_domains(profiles, np.array([known.index(d) for d in sample["domain"]]))
     members = work.write(in_tasks(documents.select("doc_id", "text"), _memberships(weights), f"doc_id {kind}, n_tokens long, posteriors array<double>"), "memberships")
 
     each = range(len(known))
