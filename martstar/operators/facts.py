@@ -2,7 +2,7 @@
 
 The payment, sales and review facts resolve orders through one order lookup
 (order_id to order_key, customer_key and purchase date key) taken from the
-order fact, which is dim_order joined to the customer dimension. Each fact reduces its source to distinct
+order fact, which is the modelled orders joined to the customer dimension. Each fact reduces its source to distinct
 rows first (exact repeats count once), then joins on equality of natural
 keys. Date keys are computed from timestamps, so no calendar lookup runs per
 row; calendar membership is a range test against the one-row bounds.
@@ -17,24 +17,29 @@ from martstar.functions import date_key, days_between, hours_between
 from martstar.operators.calendar import in_calendar
 
 
-def fact_orders(orders: DataFrame, dim_order: DataFrame, dim_customer: DataFrame) -> DataFrame:
+ORDER_TIMES = (
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+)
+
+
+def keyed_orders(orders: DataFrame, dim_order: DataFrame) -> DataFrame:
+    """Cleaned orders with the keys of a written order dimension."""
+    times = orders.select("order_id", "customer_id", *ORDER_TIMES).distinct()
+    return times.join(dim_order.select("order_key", "order_id", "order_purchase_date_key"), "order_id")
+
+
+def fact_orders(keyed: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """One row per dim_order order whose customer record exists, with durations.
 
-    Durations come from the cleaned order timestamps (even outside the
-    calendar); the keys come from the dimensions handed in, which in a
-    refresh are the tables already written by the same run.
+    ``keyed`` holds the modelled orders with their keys, customer_id and
+    times: the rows that dim_order is made of, or :func:`keyed_orders` where
+    that table is written already. Durations come from the cleaned order
+    timestamps (even outside the calendar).
     """
-    times = orders.select(
-        "order_id",
-        "customer_id",
-        "order_purchase_timestamp",
-        "order_approved_at",
-        "order_delivered_carrier_date",
-        "order_delivered_customer_date",
-    ).distinct()
-    hub = dim_order.select("order_key", "order_id", "order_purchase_date_key")
-    customers = dim_customer.select("customer_id", "customer_key")
-    joined = times.join(hub, "order_id").join(customers, "customer_id")
+    joined = keyed.join(dim_customer.select("customer_id", "customer_key"), "customer_id")
     purchase = "order_purchase_timestamp"
     return joined.select(
         "order_key",

@@ -129,7 +129,11 @@ class Warehouse:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return self._pick("fact_orders", lambda: facts.fact_orders(self.silver["order_headers"], self.dim_order, self.dim_customer))
+        return self._pick("fact_orders", lambda: facts.fact_orders(self._keyed_orders(), self.dim_customer))
+
+    def _keyed_orders(self) -> DataFrame:
+        written = self._given("dim_order")
+        return self.modelled_orders if written is None else facts.keyed_orders(self.silver["order_headers"], written)
 
     @cached_property
     def order_lookup(self) -> DataFrame:
