@@ -17,15 +17,17 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martstar.llm.shared import in_tasks
-from martstar.llm.text_blocks import U64, mixed, text_slices
+from martstar.llm.components import connected_components
+from martstar.llm.shared import Workspace, in_tasks
+from martstar.llm.text_blocks import U64, column_bytes, mixed, text_slices
 
 PLACES = 128
 STRETCH = 4096
-BANDS, BAND_PLACES = 8, 12
+#: Places of a band, and how often all places are dealt out to bands.
+BAND_PLACES, PERMUTATIONS = 8, 4
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
@@ -160,16 +162,117 @@ def compare_fingerprints(documents: DataFrame) -> DataFrame:
     return in_tasks(rows.drop("place"), _compare, schema)
 
 
+def _bands() -> np.ndarray:
+    """The places of each band: every permutation of the places is dealt out to bands that have none in common."""
+    rng = np.random.default_rng(13)
+    return np.concatenate([rng.permutation(PLACES).reshape(-1, BAND_PLACES) for _ in range(PERMUTATIONS)])
+
+
+def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, keys) from (id, fingerprint): a hash of each band's values, whose last byte is the band's number."""
+    bands = _bands()
+    for batch in batches:
+        digits = column_bytes(batch.column("fingerprint"))[0].reshape(-1, PLACES)
+        keys = np.empty((len(digits), len(bands)), np.uint64)
+        for k, places in enumerate(bands):
+            keys[:, k] = mixed(np.ascontiguousarray(digits[:, places]).view(np.uint64)[:, 0]) & ~U64(255) | U64(k)
+        at = np.arange(len(digits) + 1, dtype=np.int32) * len(bands)
+        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(at, keys.reshape(-1).view(np.int64))], ["id", "keys"])
+
+
+def _places_as_bits(marked: np.ndarray) -> np.ndarray:
+    """Rows of 128 truth values as two 64-bit numbers each."""
+    return np.packbits(marked, axis=-1).view(np.uint64)
+
+
+def _tie(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row tied to each row, after tying rows ``a`` to rows ``b``."""
+    while (apart := roots[a] != roots[b]).any():
+        x, y = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(x, y), np.minimum(x, y))
+        while (further := roots[roots]).tobytes() != roots.tobytes():
+            roots = further
+    return roots
+
+
+def _links(most: int):
+    """(id, root, n) from buckets (key, id, size, fingerprint) sorted by key.
+
+    All pairs of a bucket are compared; those that differ at up to ``most``
+    places are linked, in the first band that they share only. ``n`` counts an entry's
+    links, and ``root`` ties together what is linked, so no pair becomes a row.
+    """
+    masks = np.zeros((PERMUTATIONS * PLACES // BAND_PLACES, PLACES), bool)
+    np.put_along_axis(masks, _bands(), True, 1)
+    masks = _places_as_bits(masks)
+
+    def compared(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        key, size = table.column("key").to_numpy(), table.column("size").to_numpy()
+        band = key & 255
+        digits = column_bytes(table.column("fingerprint"))[0].reshape(-1, PLACES)
+        values = np.where(digits > 57, digits - 87, digits - 48)
+        planes = np.stack([_places_as_bits(values >> k & 1) for k in range(4)], 1)
+        at, roots, n = np.arange(len(key)), np.arange(len(key)), np.zeros(len(key), np.int64)
+        for ahead in range(1, len(key)):
+            at = at[: np.searchsorted(at, len(key) - ahead)]
+            at = at[key[at] == key[at + ahead]]
+            if not len(at):
+                break
+            apart = np.bitwise_or.reduce(planes[at] ^ planes[at + ahead], 1)
+            alike = np.bitwise_count(apart).sum(1) <= most
+            a, apart = at[alike], apart[alike]
+            a = a[((apart[:, None] & masks) == 0).all(2).argmax(1) == band[a]]
+            n[a] += size[a + ahead]
+            n[a + ahead] += size[a]
+            roots = _tie(roots, a, a + ahead)
+        linked = pa.array(np.flatnonzero(n))
+        ids = table.column("id").combine_chunks()
+        return pa.RecordBatch.from_arrays([ids.take(linked), ids.take(pa.array(roots[n > 0])), pa.array(n[n > 0])], ["id", "root", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            key = batch.column("key").to_numpy()
+            if not len(key):
+                continue
+            last = int(np.searchsorted(key, key[-1]))
+            if last or held and held[0].column("key")[0].as_py() != key[0]:
+                if held or last:
+                    yield compared([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield compared(held)
+
+    return run
+
+
 def similar_fingerprints(found: DataFrame, least: float = 0.8) -> DataFrame:
-    """(doc_id, like_id, likeness): documents with the smallest doc_id that shares a band of their fingerprint and is alike.
+    """(doc_id, group_id, n_links): how many other documents have a fingerprint alike, and the smallest doc_id of all that such links tie together.
+
+    ``found`` has doc_id and fingerprint; rows without a doc_id are left out.
+    Two fingerprints are alike when they agree at a share of at least ``least``
+    of their places, which cannot be under 0.8: the bands miss fewer than one in
+    100,000 pairs there, and fewer still above.
 
-    ``found`` has doc_id and fingerprint. Within a band's bucket every document is
-    held against the first one only, so a large group of copies costs a row each.
+    Equal fingerprints form one class first, so copies cost nothing further. All
+    classes that share a band are compared: many that differ, but share bands,
+    cost the square of their number in time, not in rows.
     """
-    places = np.random.default_rng(13).permutation(PLACES)[: BANDS * BAND_PLACES].reshape(BANDS, -1) + 1
-    keys = [F.xxhash64(F.lit(k), *(F.substring("fingerprint", int(p), 1) for p in band)) for k, band in enumerate(places)]
-    entries = found.select("doc_id", "fingerprint", F.explode(F.array(*keys)).alias("key"))
-    firsts = entries.groupBy("key").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    same = F.expr(f"size(filter(sequence(1, {PLACES}), i -> substring(fingerprint, i, 1) = substring(first.fingerprint, i, 1))) / {PLACES}")
-    pairs = entries.join(firsts, "key").where("doc_id <> first.doc_id").select("doc_id", F.col("first.doc_id").alias("like_id"), same.alias("likeness")).where(F.col("likeness") >= least)
-    return pairs.groupBy("doc_id").agg(F.min(F.struct("like_id", "likeness")).alias("best")).select("doc_id", "best.*")
+    if least < 0.8:
+        raise ValueError("fingerprints can be searched for a likeness of 0.8 and more")
+    work = Workspace(found.sparkSession, "similar-fingerprints")
+    kind = dict(found.dtypes)["doc_id"]
+    members = found.where("doc_id is not null").select("doc_id", "fingerprint").distinct()
+    classes = work.write(members.groupBy("fingerprint").agg(F.min("doc_id").alias("id"), F.count("*").alias("size")), "classes")
+    entries = in_tasks(classes.select("id", "fingerprint"), _band_keys, f"id {kind}, keys array<long>").select("id", F.explode("keys").alias("key"))
+    shared = entries.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").select("id", "key")
+    buckets = shared.join(classes, "id").select("key", "id", "size", "fingerprint").repartition("key").sortWithinPartitions("key")
+    links = work.write(in_tasks(buckets, _links(int(PLACES * (1 - least) + 1e-9)), f"id {kind}, root {kind}, n long"), "links")
+    groups = links.select("id", F.col("root").alias("component")).limit(0)
+    if not links.isEmpty():
+        groups = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")), work)
+    classes = classes.join(links.groupBy("id").agg(F.sum("n").alias("n")), "id", "left").join(groups, "id", "left")
+    classes = classes.select("fingerprint", F.coalesce("component", "id").alias("group_id"), (F.col("size") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"))
+    return members.join(classes, "fingerprint").groupBy("doc_id").agg(F.min("group_id").alias("group_id"), F.sum("n_links").alias("n_links"))

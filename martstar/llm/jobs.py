@@ -76,7 +76,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and the first document alike (like_id, null for none)."""
+    """Fingerprints of every document and of an edited copy, its group of documents alike, and how many it is linked with."""
     work = Workspace(spark, "fingerprints")
     found = work.write(edit_fingerprints.compare_fingerprints(_table(spark, folder, "documents")), "fingerprints")
     return found.join(edit_fingerprints.similar_fingerprints(found), "doc_id", "left")

@@ -176,6 +176,22 @@ def test_fingerprints_follow_edits(rows, documents):
     assert np.mean([got[k].near_edited for k in range(120)]) > np.mean([got[k].near_next for k in range(120)]) + 0.4
 
 
+def test_similar_fingerprints_equal_brute_force(spark):
+    rng = np.random.default_rng(6)
+    found = rng.integers(0, 16, (300, 128))
+    for k in range(100, 300):
+        found[k] = found[k % 40 if k < 200 else k - 100]
+        places = rng.permutation(128)[: (0, 12, 25, 26)[k % 4]]
+        found[k, places] = (found[k, places] + 1) % 16
+    alike = (found[:, None] == found).mean(2) >= 0.8
+    group = np.arange(300)
+    for _ in range(300):
+        group = np.where(alike, group, 300).min(1)
+    table = spark.createDataFrame([(k, "".join(f"{v:x}" for v in row)) for k, row in enumerate(found)], "doc_id long, fingerprint string")
+    got = sorted(map(tuple, edit_fingerprints.similar_fingerprints(table).collect()))
+    assert got == list(zip(range(300), group.tolist(), (alike.sum(1) - 1).tolist()))
+
+
 def test_secrets(rows, documents):
     model = secret_scan.learn_secrets(documents)
     got = {r.doc_id: r for r in secret_scan.find_secrets(documents, model).collect()}
