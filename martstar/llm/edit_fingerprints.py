@@ -25,16 +25,24 @@ from martstar.llm.shared import Workspace, in_tasks
 from martstar.llm.text_blocks import U64, column_bytes, mixed, text_slices
 
 PLACES = 128
-STRETCH = 4096
+#: Steps after which the shared random bits repeat.
+PERIOD = 8192
+#: Texts for which a step side by side costs less than one after the other.
+SIDE_BY_SIDE = 48
 #: Places of a band, and how often all places are dealt out to bands.
 BAND_PLACES, PERMUTATIONS = 8, 4
 DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 
 
 @lru_cache(maxsize=1)
-def _walk_bits() -> np.ndarray:
-    """Whether the walk moves on, by step and character class. The same for every text."""
-    return np.random.default_rng(9).integers(0, 2, (2 * STRETCH, 256), dtype=np.uint8)
+def _walk_bits() -> tuple[np.ndarray, bytes]:
+    """Whether the walk moves on, by step and character class, and in how many steps it will have. The same for every text, over and over."""
+    bits = np.random.default_rng(9).integers(0, 2, (PERIOD, 256), dtype=np.uint8)
+    bits[-1] = 1
+    ahead = np.ones_like(bits)
+    for step in range(PERIOD - 2, -1, -1):
+        ahead[step] = np.where(bits[step], 1, ahead[step + 1] + 1)
+    return bits, ahead.tobytes()
 
 
 def _sampled_places(lengths: np.ndarray) -> np.ndarray:
@@ -49,39 +57,50 @@ def _sampled_places(lengths: np.ndarray) -> np.ndarray:
     return place
 
 
+def _walk_alone(classes: np.ndarray, step: int, places: np.ndarray) -> np.ndarray:
+    """What a walk that comes to the first of ``classes`` at ``step`` sees at later steps."""
+    ahead, left = _walk_bits()[1], []
+    for seen in classes.tobytes():
+        step += ahead[step % PERIOD << 8 | seen]
+        left.append(step)
+    return classes[np.minimum(np.searchsorted(np.array(left), places, "right"), len(classes) - 1)]
+
+
 def fingerprints(texts: list[str]) -> np.ndarray:
     """A row of 128 values from 0 to 15 for each text. An empty text has zeros.
 
-    A walk starts anew every 4,096 characters and lasts two steps for each
-    character; where it comes to the end early, it stays there.
+    A walk lasts two steps for each character; where it comes to the end early,
+    it stays there. It never starts anew, so that it can fall into step again
+    after an edit and stay so to the end. Texts are walked side by side while
+    there are many, and the longest ones go on alone.
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     if not len(points):
         return np.zeros((len(texts), PLACES), np.uint8)
     classes = (mixed(points.astype(np.uint64)) >> U64(56)).astype(np.uint8)
-    stretches = -(-sizes // STRETCH)
-    first = np.cumsum(stretches) - stretches
-    rows = np.repeat(np.arange(len(texts)), stretches)
-    starts = (np.cumsum(sizes) - sizes)[rows] + STRETCH * (np.arange(len(rows)) - first[rows])
-    ends = np.minimum(starts + STRETCH, np.cumsum(sizes)[rows])
-    order = np.argsort(starts - ends, kind="stable")
-    steps = 2 * (ends - starts)[order]
-    at, last = starts[order], ends[order] - 1
-    bits, walked = _walk_bits(), []
-    active = len(order) - np.searchsorted(steps[::-1], np.arange(steps[0]), "right")
-    for step, n in enumerate(active.tolist()):
-        seen = classes[at[:n]]
-        walked.append(seen)
-        at[:n] = np.minimum(at[:n] + bits[step][seen], last[:n])
-    walked_at = np.cumsum(active) - active
-    rank = np.empty(len(order), np.int64)
-    rank[order] = np.arange(len(order))
-    place = _sampled_places(2 * sizes)
-    lane = rank[np.minimum(first[:, None] + place // (2 * STRETCH), len(order) - 1)]
-    found = np.concatenate(walked)[np.minimum(walked_at[place % (2 * STRETCH) % len(active)] + lane, active.sum() - 1)] & 15
-    found[sizes == 0] = 0
-    return found
+    order = np.argsort(-sizes, kind="stable")
+    steps, ends = 2 * sizes[order], np.cumsum(sizes)[order]
+    at, last = ends - sizes[order], ends - 1
+    together = int(steps[SIDE_BY_SIDE]) if len(texts) > SIDE_BY_SIDE else 0
+    place = _sampled_places(2 * sizes)[order]
+    found = np.zeros(place.shape, np.uint8)
+    if together:
+        bits, walked = _walk_bits()[0], []
+        active = len(order) - np.searchsorted(steps[::-1], np.arange(together), "right")
+        for step, n in enumerate(active.tolist()):
+            seen = classes[at[:n]]
+            walked.append(seen)
+            at[:n] = np.minimum(at[:n] + bits[step % PERIOD][seen], last[:n])
+        walked_at = np.cumsum(active) - active
+        lane, k = np.nonzero((place < together) & (steps > 0)[:, None])
+        found[lane, k] = np.concatenate(walked)[walked_at[place[lane, k]] + lane]
+    for lane in np.flatnonzero(steps > together):
+        later = place[lane] >= together
+        found[lane, later] = _walk_alone(classes[at[lane] : ends[lane]], together, place[lane, later])
+    out = np.empty_like(found)
+    out[order] = found & 15
+    return out
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -176,6 +176,15 @@ def test_fingerprints_follow_edits(rows, documents):
     assert np.mean([got[k].near_edited for k in range(120)]) > np.mean([got[k].near_next for k in range(120)]) + 0.4
 
 
+def test_long_texts_keep_their_fingerprint_under_a_new_header():
+    rng = random.Random(7)
+    texts = [prose(rng, words=20_000)[:100_000] for _ in range(12)]
+    found, headed = (edit_fingerprints.fingerprints([header + t for t in texts]) for header in ("", "a new head" * 4))
+    assert edit_fingerprints.likeness(found, headed).mean() > 0.8
+    together = edit_fingerprints.fingerprints([*texts[:2], *(t[:3000] for t in texts * 8)])
+    assert (together[:2] == found[:2]).all() and (together[2:14] == edit_fingerprints.fingerprints([t[:3000] for t in texts])).all()
+
+
 def test_similar_fingerprints_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     found = rng.integers(0, 16, (300, 128))
