@@ -27,8 +27,6 @@ UNKNOWN = 1 << 20
 NEVER = np.int32(2**31 - 1)
 #: Words longer than this are merged one by one with a queue, others side by side.
 LONG_WORD = 48
-#: Segmentations that a word can get under one seed.
-VARIANTS = 4
 
 
 def read_pieces(model_file: str) -> tuple[tuple[str, float], ...]:
@@ -47,6 +45,7 @@ class Vocabulary:
         self.first_byte = pieces.index("<0x00>")
         normal = range(self.first_byte + 256, len(pieces))
         self.ids = {pieces[k]: k for k in normal}
+        self.longest = max(map(len, self.ids), default=0)
         self.characters = np.full(0x110000, UNKNOWN, np.int32)
         for piece, k in self.ids.items():
             if len(piece) == 1:
@@ -172,6 +171,57 @@ def _merge_many(symbols: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary, d
     return merged, counts
 
 
+def _characters(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of some words, which of them begin a character, the characters, and how many each word has."""
+    raw = data[ragged(starts, sizes)]
+    heads = (raw & 0xC0) != 0x80
+    return raw, heads, np.frombuffer(raw.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32), row_sums(heads, np.append(0, np.cumsum(sizes)))
+
+
+def _possible_merges(points: np.ndarray, lengths: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(word, start, middle, end) of every merge that some order of merging can come to, sorted by word."""
+    ends = np.cumsum(lengths)
+    words = np.repeat(np.arange(len(lengths)), lengths)
+    room = ends[words] - np.arange(len(points))
+    pieces, found = {1: vocabulary.characters[points]}, [np.zeros((3, 0), np.int64)]
+    there = {1: np.flatnonzero(pieces[1] != UNKNOWN)}
+    for size in range(2, min(vocabulary.longest, int(lengths.max(initial=0))) + 1):
+        pieces[size] = np.full(len(points), UNKNOWN, np.int32)
+        for left in range(1, size):
+            at = there[left] if len(there[left]) < len(there[size - left]) else there[size - left] - left
+            at = at[(at >= 0) & (room[at] >= size)]
+            at = at[(pieces[left][at] != UNKNOWN) & (pieces[size - left][at + left] != UNKNOWN)]
+            ranks = vocabulary.join(pieces[left][at], pieces[size - left][at + left])
+            at, ranks = at[ranks != NEVER], ranks[ranks != NEVER]
+            joined = vocabulary.piece_of[ranks]
+            for k in np.flatnonzero(joined < 0):
+                joined[k] = vocabulary.pieces[pieces[left][at[k]], pieces[size - left][at[k] + left]]
+            pieces[size][at] = joined
+            found.append(np.stack([at, at + left, at + size]))
+        there[size] = np.flatnonzero(pieces[size] != UNKNOWN)
+    start, middle, end = np.concatenate(found, 1)
+    order = np.argsort(start, kind="stable")
+    start, middle, end = start[order], middle[order], end[order]
+    word = words[start]
+    first = (ends - lengths)[word]
+    return word, start - first, middle - first, end - first
+
+
+def _alike(words: np.ndarray, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary, dropout: float) -> np.ndarray:
+    """The same number for equal words of which the same merges are skipped: these need to be merged once only."""
+    _, one, which = np.unique(words, return_index=True, return_inverse=True)
+    word, start, middle, end = _possible_merges(*_characters(data, starts[one], sizes[one])[2:], vocabulary)
+    counts = np.bincount(word, minlength=len(one))
+    at, marks = np.cumsum(counts) - counts, mixed(np.arange(1, len(word) + 1, dtype=np.uint64))
+    out = words.copy()
+    for some in np.array_split(np.arange(len(words)), 1 + int(counts[which].sum()) // 1_000_000):
+        n = counts[which[some]]
+        merges = ragged(at[which[some]], n)
+        skipped = _skipped(np.repeat(keys[some], n), start[merges], middle[merges], end[merges], dropout)
+        out[some] += row_sums(np.where(skipped, marks[merges], U64(0)), np.append(0, np.cumsum(n)))
+    return out
+
+
 def encode_texts(texts: pa.Array, places: np.ndarray, vocabulary: Vocabulary, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The piece ids of all texts one after the other, and where each text's ids start (one more entry than texts).
 
@@ -191,17 +241,15 @@ def encode_texts(texts: pa.Array, places: np.ndarray, vocabulary: Vocabulary, dr
     words_at = np.searchsorted(starts, rows_at)
     rows = np.repeat(np.arange(len(texts)), np.diff(words_at))
     keys = span_hashes(data, starts, ends) + U64(seed % 2**63) * U64(0x9E3779B97F4A7C15)
+    alike = keys
     if dropout:
         turns = mixed(places.astype(np.uint64)[rows] + mixed((np.arange(len(starts)) - words_at[rows]).astype(np.uint64) + U64(seed % 2**63)))
-        keys = mixed(keys + turns % U64(VARIANTS))
-    _, one, which = np.unique(keys, return_index=True, return_inverse=True)
+        words, keys = keys, mixed(keys + turns)
+        alike = _alike(words, keys, data, starts, ends - starts, vocabulary, dropout)
+    _, one, which = np.unique(alike, return_index=True, return_inverse=True)
     keys, starts, sizes = keys[one], starts[one], (ends - starts)[one]
 
-    raw = data[ragged(starts, sizes)]
-    heads = (raw & 0xC0) != 0x80
-    points = np.frombuffer(raw.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
-    raw_at = np.append(0, np.cumsum(sizes))
-    lengths = row_sums(heads, raw_at)
+    raw, heads, points, lengths = _characters(data, starts, sizes)
     points_at = np.cumsum(lengths) - lengths
     symbols = vocabulary.characters[points]
     symbols = np.where(symbols == UNKNOWN, UNKNOWN + np.arange(len(points), dtype=np.int32), symbols)

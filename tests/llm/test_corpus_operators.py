@@ -166,6 +166,16 @@ def test_pieces_without_dropout_are_the_library_s(rows):
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [model.encode(t) for t in texts]
 
 
+def test_each_place_of_a_word_has_its_own_dropout(rows, monkeypatch):
+    vocabulary = subword.Vocabulary(subword.read_pieces(piece_model()))
+    texts = pa.array([" ".join(["international"] * 3000), *(r[1] or "" for r in rows)])
+    ids, at = subword.encode_texts(texts, np.arange(len(texts)), vocabulary, 0.1, 0)
+    words = "".join("|" * int(vocabulary.bytes[vocabulary.bytes_at[k]] == 32) + f"{k}," for k in ids[: at[1]]).split("|")
+    assert len(set(words)) > 20
+    monkeypatch.setattr(subword, "_alike", lambda words, *_: np.arange(len(words)))
+    assert [x.tolist() for x in subword.encode_texts(texts, np.arange(len(texts)), vocabulary, 0.1, 0)] == [ids.tolist(), at.tolist()]
+
+
 def test_fingerprints_follow_edits(rows, documents):
     got = {r.doc_id: r for r in edit_fingerprints.compare_fingerprints(documents).collect()}
     for k, (doc_id, text, *_) in enumerate(rows):
