@@ -233,6 +233,18 @@ def test_network_finds_keys_by_their_looks():
     assert found[0].mean() > 0.9 and found[1].mean() < 0.05
 
 
+def test_unclear_secrets_keep_their_recall():
+    """One in ten strings is a secret, and looks like the others."""
+    rng = random.Random(3)
+    windows = [secret_scan._window(text, 0, len(text)) for text in ("".join(rng.choices(SYLLABLES["en"], k=10)) for _ in range(1000))]
+    truth = np.array([rng.random() < 0.1 for _ in windows], np.float32)
+    model = secret_scan.fit_secret_model(windows, truth)
+    held = np.arange(1000) % 5 == 0
+    found = model.scores(windows)[held] >= model.threshold - 1e-6
+    assert found[truth[held] == 1].mean() >= 0.98
+    assert abs(model.precision - truth[held][found].mean()) < 0.02
+
+
 def test_empty_tables_and_repeated_rows(spark, documents, labels):
     """Every operator gives an empty result for an empty table, and takes nulls in any column and repeated rows."""
     none = spark.createDataFrame([], SCHEMA)
