@@ -231,6 +231,11 @@ def test_network_finds_keys_by_their_looks():
     model = secret_scan.fit_secret_model(windows, truth)
     found = [model.scores([shown(make()) for _ in range(100)]) >= model.threshold for make in (key, word)]
     assert found[0].mean() > 0.9 and found[1].mean() < 0.05
+    inside, around = [word() + key() + word() for _ in range(50)], [key()[:24] + KEY + key()[:24] for _ in range(50)]
+    batch = pa.RecordBatch.from_pydict({"text": inside + around + [word() + word() + word() for _ in range(50)]})
+    redacted = next(secret_scan._scan(model, "#")(iter([batch]))).column("text").to_pylist()
+    assert np.mean([t == "#" for t in redacted[:50]]) > 0.9 and np.mean([t == "###" for t in redacted[50:100]]) > 0.8
+    assert np.mean(["#" in t for t in redacted[100:]]) < 0.15
 
 
 def test_unclear_secrets_keep_their_recall():
