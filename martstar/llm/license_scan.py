@@ -1,9 +1,9 @@
 """Licence notices in documents, by phrases and by an exact set-similarity join with templates.
 
-Texts are cut into overlapping blocks of words. A template matches a block that
-holds enough of its words in any order. Words are ordered by how rare they are
+A template matches where a block of neighbouring words holds enough of its words
+in any order, wherever the block starts. Words are ordered by how rare they are
 in the whole corpus; a match must hold one of a template's rarest words, so only
-blocks around those are ever compared.
+words around those are ever compared.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from martstar.llm.shared import in_tasks
 from martstar.llm.text_blocks import ALNUM_BYTES, Words, text_slices
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Opening words of common notices, at most 16 different ones each.
+#: Opening words of common notices.
 TEMPLATES = {
     "released under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
@@ -31,6 +31,7 @@ TEMPLATES = {
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl-2",
 }
+#: A block has twice the words of its template, and at least this many.
 BLOCK_WORDS = 32
 
 
@@ -40,11 +41,12 @@ def word_hashes(phrase: str) -> np.ndarray:
 
 @dataclass
 class Template:
-    """A template's distinct words, rarest first, and how many of them a match needs."""
+    """A template's distinct words, rarest first, how many of them a match needs, and in how many words of a text."""
 
     label: str
     words: np.ndarray
     needed: int
+    block: int = BLOCK_WORDS
 
     @property
     def prefix(self) -> np.ndarray:
@@ -66,36 +68,42 @@ def _word_counts(vocabulary: np.ndarray):
 
 def ordered_templates(documents: DataFrame, templates: dict[str, str], threshold: float) -> list[Template]:
     """Templates with their words ordered by frequency over all documents."""
-    sets = [np.unique(word_hashes(t)) for t in templates]
+    spelled = [word_hashes(t) for t in templates]
+    sets = [np.unique(hashes) for hashes in spelled]
     vocabulary = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]))
     counted = in_tasks(documents.select("text"), _word_counts(vocabulary), "word long, n long").groupBy("word").agg(F.sum("n")).collect() if len(vocabulary) else []
     counts = np.zeros(len(vocabulary), np.int64)
     for word, n in counted:
         counts[word] = n
     rank = {h: (n, h) for h, n in zip(vocabulary.tolist(), counts.tolist())}
-    return [Template(label, np.array(sorted(s.tolist(), key=rank.get), np.uint64), int(np.ceil(threshold * len(s) - 1e-9))) for s, label in zip(sets, templates.values())]
+    return [Template(label, np.array(sorted(s.tolist(), key=rank.get), np.uint64), int(np.ceil(threshold * len(s) - 1e-9)), max(BLOCK_WORDS, 2 * len(hashes))) for s, hashes, label in zip(sets, spelled, templates.values())]
 
 
 def matches(words: Words, templates: list[Template]) -> dict[int, dict[str, float]]:
     """Per row the labels whose template a block holds, with the largest share of template words found.
 
-    Blocks of 32 words start every 16 words. A block is compared only if it holds
-    a word of the prefix, has enough words at all, and its first prefix word
-    leaves enough of the template's later words to be found.
+    Every block is looked at: a word counts for all blocks that start after the
+    same word's last place before it and reach as far as the word itself.
     """
     found: dict[int, dict[str, float]] = {}
-    step = BLOCK_WORDS // 2
     for template in templates:
-        at = np.flatnonzero(np.isin(words.hashes, template.prefix))
+        at = np.flatnonzero(np.isin(words.hashes, template.words))
+        rare = at[np.isin(words.hashes[at], template.prefix)]
+        if not len(rare):
+            continue
+        after = np.searchsorted(rare, at)
+        near = np.minimum(np.abs(at - rare[np.maximum(0, after - 1)]), np.abs(at - rare[np.minimum(after, len(rare) - 1)]))
+        at = at[near < template.block]
         rows = np.searchsorted(words.at, at, "right") - 1
-        blocks = np.unique(np.concatenate([np.stack([rows, np.maximum(0, (at - words.at[rows]) // step - back)], 1) for back in (0, 1)]), axis=0)
-        for row, block in blocks.tolist():
-            start = words.at[row] + block * step
-            held = np.isin(template.words, words.hashes[start : min(start + BLOCK_WORDS, words.at[row + 1])])
-            first = int(held.argmax())
-            if held.any() and len(held) - first >= template.needed and held.sum() >= template.needed:
-                labels = found.setdefault(row, {})
-                labels[template.label] = max(labels.get(template.label, 0.0), float(held.mean()))
+        order = np.argsort(words.hashes[at], kind="stable")
+        again = words.hashes[at[order[1:]]] == words.hashes[at[order[:-1]]]
+        first = np.searchsorted(at, np.maximum(words.at[rows], at - template.block + 1))
+        first[order[1:][again]] = np.maximum(first[order[1:][again]], order[:-1][again] + 1)
+        held = np.cumsum(np.bincount(first, minlength=len(at)) - np.append(0, np.ones(len(at) - 1, np.int64)))
+        enough = held >= template.needed
+        for row, n in zip(rows[enough].tolist(), held[enough].tolist()):
+            labels = found.setdefault(row, {})
+            labels[template.label] = max(labels.get(template.label, 0.0), n / len(template.words))
     return found
 
 
@@ -142,8 +150,7 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] = TEMPLATES, p
     first and last of these places, null without any), base_labels (of phrases),
     labels (of phrases and of templates of whose words a block holds at least
     ``threshold``), both sorted, distinct and joined by commas, and score (1 for
-    a phrase, else the best share of a matching template). Templates have at most
-    16 different words. Null texts count as empty; further columns are ignored;
+    a phrase, else the best share of a matching template). Null texts count as empty; further columns are ignored;
     an empty table gives an empty result.
     """
     ordered = ordered_templates(documents, templates, threshold)

@@ -150,6 +150,15 @@ def test_licences(rows, documents):
     assert all(r.n_base == 0 and r.labels == "" and r.first_word is None for k, r in got.items() if k != 217)
 
 
+def test_licence_templates_match_at_every_word(spark):
+    short, long = " ".join(f"s{k}" for k in range(12)), " ".join(f"l{k}" for k in range(60))
+    texts = ["x " * k + short.replace(" ", " x ") + " y" * 20 for k in range(32)] + ["x " * k + long for k in range(8)]
+    texts += [short.replace("s1 ", "s2 ").replace("s3 ", "s2 "), "s0 s1 s2 s3 s4 s5 " + "x " * 30 + "s6 s7 s8 s9 s10 s11"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = license_scan.scan_licenses(table, {short: "short", long: "long"}, threshold=0.9).select("labels", "score").orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [("short", 1.0)] * 32 + [("long", 1.0)] * 8 + [("", 0.0)] * 2
+
+
 @pytest.mark.parametrize("dropout", [0.0, 0.3, 1.0])
 def test_pieces_decode_to_the_text(rows, documents, dropout):
     encoded = subword.encode_documents(documents, piece_model(), dropout)
