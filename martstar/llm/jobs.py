@@ -1,4 +1,4 @@
-"""Runnable jobs over a folder of Parquet tables: documents, labels and pages.
+"""Runnable jobs over a folder of Parquet tables: documents, labels, pages and benchmark.
 
 Each takes (spark, folder) and returns one row per document or page.
 """
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martstar.llm import edit_fingerprints, language_id, license_scan, near_duplicates, passage_quality, quality_rules, secret_scan, source_mixing, subword, web_archive
+from martstar.llm import edit_fingerprints, importance_sampling, language_id, license_scan, near_duplicates, passage_quality, quality_rules, secret_scan, source_mixing, subword, web_archive
 from martstar.llm.shared import Workspace, part_of
 
 #: Shares of tokens by language that a training mix aims at.
@@ -86,3 +86,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of secrets in every document."""
     documents = _table(spark, folder, "documents")
     return secret_scan.find_secrets(documents, secret_scan.learn_secrets(documents))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of all documents by their likeness to the benchmark texts, and the quarter that is drawn."""
+    drawn = importance_sampling.importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))

@@ -6,6 +6,7 @@ import os
 import tempfile
 import zipfile
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,10 @@ def in_tasks(df: DataFrame, run: Callable, schema: str) -> DataFrame:
     context = df.sparkSession.sparkContext
     if context.applicationId not in _sent:
         archive = os.path.join(tempfile.mkdtemp(prefix="martstar-package-"), "martstar.zip")
-        with zipfile.PyZipFile(archive, "w") as package:
-            package.writepy(os.path.dirname(martstar.__file__))
+        root = Path(martstar.__file__).parent
+        with zipfile.ZipFile(archive, "w") as package:
+            for source in sorted(root.rglob("*.py")):
+                package.write(source, source.relative_to(root.parent))
         context.addPyFile(archive)
         _sent.add(context.applicationId)
     return df.mapInArrow(run, schema)
