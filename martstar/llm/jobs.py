@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martstar.llm import edit_fingerprints, importance_sampling, language_id, license_scan, near_duplicates, passage_quality, quality_rules, secret_scan, source_mixing, subword, web_archive
+from martstar.llm import edit_fingerprints, importance_sampling, language_id, license_scan, near_duplicates, passage_quality, quality_rules, repeated_passages, secret_scan, source_mixing, subword, web_archive
 from martstar.llm.shared import Workspace, part_of
 
 #: Shares of tokens by language that a training mix aims at.
@@ -92,3 +92,10 @@ def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Weights of all documents by their likeness to the benchmark texts, and the quarter that is drawn."""
     drawn = importance_sampling.importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that occur anywhere else."""
+    left = repeated_passages.remove_repeated_passages(_table(spark, folder, "documents"), keep_first=False)
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return left.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
