@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martstar.llm.shared import in_tasks
-from martstar.llm.text_blocks import U64, column_bytes, mixed, ragged, row_sums, span_hashes, text_slices
+from martstar.llm.text_blocks import BLOCK_BYTES, U64, column_bytes, mixed, ragged, row_sums, span_hashes, text_slices
 
 SPACE = "▁"
 UNKNOWN = 1 << 20
@@ -207,14 +207,14 @@ def _possible_merges(points: np.ndarray, lengths: np.ndarray, vocabulary: Vocabu
     return word, start - first, middle - first, end - first
 
 
-def _alike(words: np.ndarray, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary, dropout: float) -> np.ndarray:
+def _alike(words: np.ndarray, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary, dropout: float, at_once: int) -> np.ndarray:
     """The same number for equal words of which the same merges are skipped: these need to be merged once only."""
     _, one, which = np.unique(words, return_index=True, return_inverse=True)
     word, start, middle, end = _possible_merges(*_characters(data, starts[one], sizes[one])[2:], vocabulary)
     counts = np.bincount(word, minlength=len(one))
     at, marks = np.cumsum(counts) - counts, mixed(np.arange(1, len(word) + 1, dtype=np.uint64))
     out = words.copy()
-    for some in np.array_split(np.arange(len(words)), 1 + int(counts[which].sum()) // 1_000_000):
+    for some in np.array_split(np.arange(len(words)), 1 + int(counts[which].sum()) // at_once):
         n = counts[which[some]]
         merges = ragged(at[which[some]], n)
         skipped = _skipped(np.repeat(keys[some], n), start[merges], middle[merges], end[merges], dropout)
@@ -222,10 +222,10 @@ def _alike(words: np.ndarray, keys: np.ndarray, data: np.ndarray, starts: np.nda
     return out
 
 
-def encode_texts(texts: pa.Array, places: np.ndarray, vocabulary: Vocabulary, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def encode_texts(texts: pa.Array, places: np.ndarray, vocabulary: Vocabulary, dropout: float, seed: int, at_once: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
     """The piece ids of all texts one after the other, and where each text's ids start (one more entry than texts).
 
-    ``places`` holds a number per text that varies its segmentation. A word is
+    ``places`` holds a number per text that varies its segmentation, ``at_once`` how many possible merges are looked at together. A word is
     a run of spaces with all that follows up to the next; no piece reaches over its end.
     """
     texts = pc.fill_null(texts, "")
@@ -245,7 +245,7 @@ def encode_texts(texts: pa.Array, places: np.ndarray, vocabulary: Vocabulary, dr
     if dropout:
         turns = mixed(places.astype(np.uint64)[rows] + mixed((np.arange(len(starts)) - words_at[rows]).astype(np.uint64) + U64(seed % 2**63)))
         words, keys = keys, mixed(keys + turns)
-        alike = _alike(words, keys, data, starts, ends - starts, vocabulary, dropout)
+        alike = _alike(words, keys, data, starts, ends - starts, vocabulary, dropout, at_once)
     _, one, which = np.unique(alike, return_index=True, return_inverse=True)
     keys, starts, sizes = keys[one], starts[one], (ends - starts)[one]
 
@@ -288,12 +288,12 @@ def decode_ids(ids: np.ndarray, ids_at: np.ndarray, vocabulary: Vocabulary) -> t
     return data[keep], np.append(0, np.cumsum(np.maximum(0, np.diff(at) - 1)))
 
 
-def _encode(pieces: tuple[tuple[str, float], ...], dropout: float, seed: int):
+def _encode(pieces: tuple[tuple[str, float], ...], dropout: float, seed: int, block_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(pieces)
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=block_bytes):
             texts = part.column("text")
-            ids, at = encode_texts(texts, part.column("place").to_numpy(), vocabulary, dropout, seed)
+            ids, at = encode_texts(texts, part.column("place").to_numpy(), vocabulary, dropout, seed, block_bytes // 2)
             back, back_at = decode_ids(ids, at, vocabulary)
             data, rows_at = column_bytes(texts)
             same = np.diff(back_at) == np.diff(rows_at)
@@ -306,10 +306,11 @@ def _encode(pieces: tuple[tuple[str, float], ...], dropout: float, seed: int):
     return run
 
 
-def encode_documents(documents: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
+def encode_documents(documents: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The piece ids of every whole text.
 
-    ``dropout`` 0 gives the model's own segmentation. Returns one row per input
+    ``dropout`` 0 gives the model's own segmentation. ``block_bytes`` of text are
+    encoded together: fewer need less memory and more time. Returns one row per input
     row: doc_id, n_pieces, pieces (ids) and lossless (the ids decode to exactly
     the text, checked for each text). Null and empty texts have no pieces. The
     character U+2581, which stands for a space within pieces, is encoded as
@@ -318,7 +319,7 @@ def encode_documents(documents: DataFrame, model_file: str, dropout: float = 0.1
     """
     rows = documents.select("doc_id", "text", F.xxhash64(F.col("doc_id").cast("string")).alias("place"))
     schema = f"doc_id {dict(documents.dtypes)['doc_id']}, n_pieces long, pieces array<int>, lossless boolean"
-    return in_tasks(rows, _encode(read_pieces(model_file), dropout, seed), schema)
+    return in_tasks(rows, _encode(read_pieces(model_file), dropout, seed, block_bytes), schema)
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
