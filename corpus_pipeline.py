@@ -44,8 +44,8 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return subword.encode_documents(docs, piece_model())
+    """Piece ids of every document, encoded in small blocks, as executors still hold memory of the stages before."""
+    return subword.encode_documents(docs, piece_model(), block_bytes=1 << 19)
 
 
 STAGES = [
