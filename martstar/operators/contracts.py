@@ -200,6 +200,27 @@ def enforce_foreign_key(
 SILVER_DOMAIN_TABLES = ("order_items", "products", "sellers")
 
 
+def row_breaks(table: str, df: DataFrame) -> dict[str, Column]:
+    """Per kind of rule that a single row can break, whether a row of ``table`` breaks one of that kind."""
+    kinds: dict[str, list[Column]] = {
+        "not_null": [F.col(c).isNull() for c in SILVER_REQUIRED[table]],
+        "length": [F.coalesce(b, F.lit(False)) for b in _length_breaks(table, df).values()],
+    }
+    if table in SILVER_DOMAIN_TABLES:
+        kinds["domain"] = [_breaks(r) for r in domain_rules()[table].values()]
+    if table == "order_headers":
+        kinds["sequence"] = [_breaks(r) for r in sequence_rules().values()]
+    return {kind: reduce(Column.__or__, rules, F.lit(False)) for kind, rules in kinds.items()}
+
+
+def with_reasons(table: str, df: DataFrame) -> DataFrame:
+    """Rows with their key as one text (``row_key``) and the kinds of rules they break, sorted (``reasons``, empty for a good row)."""
+    breaks = row_breaks(table, df)
+    reasons = F.concat_ws(",", *(F.when(breaks[kind], kind) for kind in sorted(breaks)))
+    key = F.concat_ws(",", *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in SILVER_KEYS[table]))
+    return df.select("*", key.alias("row_key"), reasons.alias("reasons"))
+
+
 def silver_constraint_report(silver: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, constraint kind): rows breaking at least one rule.
 
@@ -207,19 +228,9 @@ def silver_constraint_report(silver: dict[str, DataFrame]) -> DataFrame:
     lines, products and sellers; sequence on order headers. One aggregate
     pass per table for the row-level kinds, plus one key grouping.
     """
-    rules = domain_rules()
     parts = []
     for table, df in silver.items():
-        kinds: dict[str, Column] = {}
-        nulls = [F.col(c).isNull() for c in SILVER_REQUIRED[table]]
-        kinds["not_null"] = reduce(lambda a, b: a | b, nulls) if nulls else F.lit(False)
-        lengths = [F.coalesce(b, F.lit(False)) for b in _length_breaks(table, df).values()]
-        kinds["length"] = reduce(lambda a, b: a | b, lengths) if lengths else F.lit(False)
-        if table in SILVER_DOMAIN_TABLES:
-            kinds["domain"] = reduce(lambda a, b: a | b, [_breaks(r) for r in rules[table].values()])
-        if table == "order_headers":
-            kinds["sequence"] = reduce(lambda a, b: a | b, [_breaks(r) for r in sequence_rules().values()])
-        row_kinds = _long_counts(df, kinds, "constraint_kind")
+        row_kinds = _long_counts(df, row_breaks(table, df), "constraint_kind")
         unique = duplicate_key_rows(df, SILVER_KEYS[table]).select(
             F.lit("unique").alias("constraint_kind"), "violations"
         )

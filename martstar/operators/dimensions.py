@@ -62,12 +62,12 @@ def dim_customer(customers: DataFrame, classification: DataFrame, add_key=with_s
     return typed.select("customer_key", *cols, "customer_type")
 
 
-def dim_geolocation(geolocation: DataFrame) -> DataFrame:
+def dim_geolocation(geolocation: DataFrame, add_key=with_surrogate_key) -> DataFrame:
     """Keyed zip centroids from the cleaned (one row per zip) geolocation."""
     zips = geolocation.select(
         "zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"
     )
-    return with_surrogate_key(zips, "zip_code_prefix", "zip_code_key")
+    return add_key(zips, "zip_code_prefix", "zip_code_key")
 
 
 def dim_product(products: DataFrame, add_key=with_surrogate_key) -> DataFrame:

@@ -61,6 +61,28 @@ def with_surrogate_key(df: DataFrame, natural_key: str, key_name: str) -> DataFr
     return keyed.select((F.col("_offset") + F.col("_rank")).cast("long").alias(key_name), *out_cols)
 
 
+def keeping_keys(existing: DataFrame):
+    """An ``add_key`` for new rows of a dimension that is already keyed.
+
+    Rows whose natural key stands in ``existing`` keep their number; the others take
+    the next integers, so that the whole dimension stays numbered 1 to n. Rows
+    that share a natural key are matched in order.
+    """
+
+    def add_key(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:
+        columns = df.columns
+        nth = Window.partitionBy(natural_key)
+        known = existing.select(natural_key, key_name).join(df.select(natural_key).distinct(), natural_key, "left_semi")
+        known = known.withColumn("_nth", F.row_number().over(nth.orderBy(key_name)))
+        rows = df.withColumn("_nth", F.row_number().over(nth.orderBy(*(c for c in columns if c != natural_key))))
+        rows = rows.join(known, [natural_key, "_nth"], "left").select(key_name, *columns)
+        last = existing.agg(F.coalesce(F.max(key_name), F.lit(0)).alias("_last"))
+        added = with_surrogate_key(rows.where(F.col(key_name).isNull()).select(*columns), natural_key, key_name).crossJoin(F.broadcast(last))
+        return rows.where(F.col(key_name).isNotNull()).unionByName(added.select((F.col(key_name) + F.col("_last")).alias(key_name), *columns))
+
+    return add_key
+
+
 def with_row_key(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:
     """Add ``key_name``, a text made of the natural key and a hash of the other columns, as the first column.
 

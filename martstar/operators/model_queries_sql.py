@@ -318,3 +318,18 @@ def _silver_report_rows() -> list[str]:
 
 
 SILVER_REFRESH_SQL = with_model("\nUNION ALL\n".join(_silver_report_rows()))
+
+
+def _quarantined(t: str, view: str) -> str:
+    kinds = {
+        "domain": [f"coalesce(NOT ({r}), FALSE)" for _, r in _DOMAIN[t]] if t in ("order_items", "products", "sellers") else [],
+        "length": [f"coalesce(length({c}) > {_width(t, c)}, FALSE)" for c in _string_columns(t)],
+        "not_null": [f"{c} IS NULL" for c in _SILVER_REQUIRED[t]],
+        "sequence": [f"coalesce(NOT ({r}), FALSE)" for _, r in _SEQUENCE] if t == "order_headers" else [],
+    }
+    reasons = ", ".join(f"CASE WHEN {_any(rules)} THEN '{kind}' END" for kind, rules in kinds.items())
+    key = " || ',' || ".join(f"coalesce(CAST({c.strip()} AS VARCHAR), '')" for c in _KEYS[t].split(","))
+    return f"SELECT '{t}' AS table_name, {key} AS row_key, concat_ws(',', {reasons}) AS reasons FROM (SELECT DISTINCT * FROM {view})"
+
+
+QUARANTINE_REFRESH_SQL = with_model("SELECT * FROM (" + "\nUNION ALL\n".join(_quarantined(t, view) for t, view in _SILVER_VIEWS.items()) + ") WHERE reasons <> ''")

@@ -43,10 +43,15 @@ def report_model(spark: SparkSession, folder: str) -> Warehouse:
 # ---- refresh pipelines ---------------------------------------------------------
 def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw tables, stage silver, and report the 28 constraint counts."""
-    result = RF.silver_refresh(spark, read_raw(spark, folder), new_run_folder(spark, "silver"))
+    result = RF.silver_refresh(spark, read_raw(spark, folder), new_run_folder(spark, "silver"), discard_failed=True)
     return result.report
 
 
+def quarantine_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish silver without the rows that break its rules; those rows' keys and reasons."""
+    return RF.quarantine_refresh(spark, read_raw(spark, folder), new_run_folder(spark, "silver"))
+
+
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Build, write and publish the ten gold tables; rows per table."""
     silver = warehouse(spark, folder).silver
@@ -59,7 +64,7 @@ def validation_gate(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "warehouse")
     silver = RF.silver_refresh(spark, raw, f"{root}/silver")
     store = RF.LayerStore(spark, f"{root}/gold")
-    run = RF.new_run_id()
+    run = store.begin_run()
     gold = RF.build_gold(spark, silver.tables, store, run)
     expected, money, unknown = RF.source_baselines(spark, raw)
     gate = RF.validate_and_publish(spark, raw, silver.tables, gold, store, run, expected, money, unknown)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,16 +21,21 @@ from pyspark.sql import types as T
 
 from martstar.operators import validation as V
 from martstar.operators.cleaning import clean_all
-from martstar.operators.contracts import silver_constraint_report
+from martstar.operators.contracts import silver_constraint_report, with_reasons
 from martstar.plans.model import Warehouse
 from martstar.sources.csv_landing import land_bronze
-from martstar.sources.publish import LayerStore, count_rows, new_run_id
+from martstar.sources.publish import LayerStore, count_rows
 from martstar.sources.tables import GOLD_TABLES, RAW_TABLES
 
 DIMENSIONS = ("dim_customer", "dim_geolocation", "dim_product", "dim_seller", "dim_date", "dim_order")
 FACTS = ("fact_orders", "fact_payments", "fact_sales", "fact_reviews")
 
 
+def _store(spark: SparkSession, root: str | LayerStore) -> LayerStore:
+    """A layer named by its folder, or a store that has served refreshes before and can free their runs."""
+    return root if isinstance(root, LayerStore) else LayerStore(spark, root)
+
+
 # ---- silver -------------------------------------------------------------------
 @dataclass
 class SilverResult:
@@ -42,17 +48,20 @@ class SilverResult:
 def silver_refresh(
     spark: SparkSession,
     bronze: dict[str, DataFrame],
-    silver_root: str,
+    silver_root: str | LayerStore,
     load_ts: _dt.datetime | None = None,
     run_id: str | None = None,
+    discard_failed: bool = False,
 ) -> SilverResult:
     """Clean, stage, check every silver constraint and publish only if clean.
 
     The 28-row constraint report is computed on the staged (written)
     tables; its handful of rows is the only thing brought to the driver.
+    With ``discard_failed`` a run that breaks a constraint leaves no files, and
+    the result has no tables; otherwise its staged tables can be looked into.
     """
-    store = LayerStore(spark, silver_root)
-    run = run_id or new_run_id()
+    store = _store(spark, silver_root)
+    run = run_id or store.begin_run()
     cleaned = clean_all(bronze, load_ts)
     staged = store.write_tables(run, [(t, (lambda t=t: cleaned[t])) for t in RAW_TABLES if t in cleaned])
     report = silver_constraint_report(staged)
@@ -60,10 +69,34 @@ def silver_refresh(
     clean = all(r["violations"] == 0 for r in rows)
     if clean:
         store.publish(run, list(staged))
+    elif discard_failed and not run_id:
+        store.discard(run)
+        staged = {}
     report_df = spark.createDataFrame(rows, report.schema)
     return SilverResult(run, staged, report_df, clean)
 
 
+def quarantine_refresh(spark: SparkSession, bronze: dict[str, DataFrame], silver_root: str | LayerStore, load_ts: _dt.datetime | None = None) -> DataFrame:
+    """Clean, and publish silver without the rows that break a rule; those go to quarantine tables with their reasons.
+
+    A row is judged by its own values; exact repeats count once. Every cleaned
+    row ends in either ``<table>`` or ``quarantine_<table>``, which also has
+    ``row_key`` and ``reasons``, and all tables are published together. Rows that
+    share a key but differ stay in silver. Returns (table_name, row_key,
+    reasons) of all quarantined rows.
+    """
+    store = _store(spark, silver_root)
+    run = store.begin_run()
+    judged = {t: with_reasons(t, df) for t, df in clean_all(bronze, load_ts).items()}
+    # The filter reaches the scan, so that each row is shuffled for one of the two tables only.
+    builders = [(t, (lambda df=df: df.where("reasons = ''").drop("row_key", "reasons").distinct())) for t, df in judged.items()]
+    builders += [(f"quarantine_{t}", (lambda df=df: df.where("reasons <> ''").distinct())) for t, df in judged.items()]
+    written = store.write_tables(run, builders)
+    store.publish(run, list(written))
+    parts = [written[f"quarantine_{t}"].select(F.lit(t).alias("table_name"), "row_key", "reasons") for t in judged]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---- gold ---------------------------------------------------------------------
 def build_gold(
     spark: SparkSession,
@@ -96,13 +129,13 @@ class GoldResult:
 def gold_refresh(
     spark: SparkSession,
     silver: dict[str, DataFrame],
-    gold_root: str,
+    gold_root: str | LayerStore,
     run_id: str | None = None,
     on_written: Callable[[str], None] | None = None,
 ) -> GoldResult:
     """Build and publish all ten gold tables together."""
-    store = LayerStore(spark, gold_root)
-    run = run_id or new_run_id()
+    store = _store(spark, gold_root)
+    run = run_id or store.begin_run()
     tables = build_gold(spark, silver, store, run, on_written)
     store.publish(run, list(GOLD_TABLES))
     return GoldResult(run, tables, count_rows({t: tables[t] for t in GOLD_TABLES}), True)
@@ -190,22 +223,27 @@ def warehouse_refresh(
 
     Gold is built from the staged silver even when the silver gate fails, so
     the validation report shows every problem at once; gold is published
-    only when both gates pass. Returns one row per stage.
+    only when both gates pass. Runs that fail a gate leave no files. Returns one row per stage.
     """
     if expected_rows is None or money_baseline is None or expected_unknown is None:
         e, m, u = source_baselines(spark, bronze)
         expected_rows = e if expected_rows is None else expected_rows
         money_baseline = m if money_baseline is None else money_baseline
         expected_unknown = u if expected_unknown is None else expected_unknown
-    silver = silver_refresh(spark, bronze, f"{root}/silver", load_ts)
+    silver_store = LayerStore(spark, f"{root}/silver")
+    silver = silver_refresh(spark, bronze, silver_store, load_ts)
     silver_violations = silver.report.agg(F.sum("violations")).first()[0]
     store = LayerStore(spark, f"{root}/gold")
-    run = new_run_id()
+    run = store.begin_run()
     gold = build_gold(spark, silver.tables, store, run)
     gate = validate_and_publish(
         spark, bronze, silver.tables, gold, store, run, expected_rows, money_baseline, expected_unknown,
         also_require=silver.published,
     )
+    if not gate.published:
+        store.discard(run)
+    if not silver.published:
+        silver_store.discard(silver.run_id)
     stages = [
         ("silver_gate", "PASS" if silver.published else "FAIL", f"violations={silver_violations}"),
         ("gold_build", "PASS", f"tables={len(gold)}"),

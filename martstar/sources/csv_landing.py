@@ -36,6 +36,8 @@ def _written_form(kind: T.DataType) -> str:
         return rf"[+-]?[0-9]+(\.[0-9]{{1,{kind.scale}}}0*)?" if kind.scale else "[+-]?[0-9]+"
     if isinstance(kind, T.IntegralType):
         return "[+-]?[0-9]+"
+    if isinstance(kind, T.FractionalType):
+        return r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
     if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
         return r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?"
     return ".*"
@@ -46,7 +48,7 @@ def _strict(field: T.StructField) -> Column:
     text = F.col(field.name)
     if isinstance(field.dataType, T.StringType):
         return text
-    value = F.when(text.rlike(f"^{_written_form(field.dataType)}$"), text.try_cast(field.dataType))
+    value = F.when(text.rlike(rf"\A(?:{_written_form(field.dataType)})\z"), text.try_cast(field.dataType))
     fault = F.raise_error(F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text)).cast(field.dataType)
     return F.when(text.isNotNull(), F.coalesce(value, fault)).alias(field.name)
 

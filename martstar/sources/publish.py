@@ -15,7 +15,11 @@ skips tables whose write committed (their ``_SUCCESS`` marker exists) and
 overwrites the rest; without such markers a rerun simply rewrites every
 table.
 
-Only Spark reads and writes are used, so the same code works on local
+Old runs are freed by :meth:`LayerStore.free_superseded`. A store object removes
+only run folders that it began itself; runs of other processes are listed by
+:meth:`LayerStore.superseded_runs`, for the platform's own clean-up.
+
+Only Spark and its file systems are used, so the same code works on local
 disks, HDFS and object stores.
 """
 
@@ -41,7 +45,7 @@ PUBLISHED_SCHEMA = T.StructType(
 
 
 def new_run_id() -> str:
-    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
 class LayerStore:
@@ -53,6 +57,7 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.track_progress = track_progress
+        self._begun: list[str] = []
 
     # ---- paths ----------------------------------------------------------
     def run_path(self, run_id: str) -> str:
@@ -105,6 +110,57 @@ class LayerStore:
                     on_written(name)
         return out
 
+    # ---- removal -----------------------------------------------------------
+    def _file_system(self, path: str):
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def begin_run(self) -> str:
+        """The id of a new run, which this object may remove again."""
+        run_id = new_run_id()
+        self._begun.append(run_id)
+        return run_id
+
+    def discard(self, run_id: str) -> None:
+        """Remove all files of an unpublished or superseded run that this object began."""
+        if run_id not in self._begun:
+            raise ValueError(f"run {run_id} was not begun here")
+        if run_id == self.current_run():
+            raise ValueError(f"run {run_id} is the current publication")
+        files, path = self._file_system(self.run_path(run_id))
+        files.delete(path, True)
+        self._begun.remove(run_id)
+
+    def stored_runs(self) -> list[str]:
+        """Ids of all runs with files in storage, published or not."""
+        files, path = self._file_system(f"{self.root}/runs")
+        return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+    def superseded_runs(self, keep: int = 2) -> list[str]:
+        """Stored runs that are not among the latest ``keep`` published ones, and not newer than these either.
+
+        A newer run may still be written by someone, so it is left out.
+        """
+        published = self.published_runs()
+        if not published:
+            return []
+        kept = published[-max(1, keep) :]
+        return [r for r in self.stored_runs() if r not in kept and (r in published or r < published[-1])]
+
+    def free_superseded(self, keep: int = 2) -> list[str]:
+        """Remove superseded and stopped runs that this object began; returns their ids.
+
+        The current publication always stays. With ``keep`` of 2 or more,
+        readers that opened the publication before it can finish as well.
+        """
+        published = self.published_runs()
+        if not published or published[-1] not in self._begun:
+            return []
+        removed = [r for r in self._begun[: self._begun.index(published[-1])] if r not in published[-max(1, keep) :]]
+        for run_id in removed:
+            self.discard(run_id)
+        return removed
+
     # ---- publication -----------------------------------------------------
     def _published(self) -> list:
         try:
@@ -112,11 +168,17 @@ class LayerStore:
         except AnalysisException:
             return []
 
+    def published_runs(self) -> list[str]:
+        """Ids of all published runs, the current one last; a run published again counts at its last place."""
+        latest = {r["run_id"]: (r["sequence"], r["published_at"]) for r in sorted(self._published(), key=lambda r: (r["sequence"], r["published_at"]))}
+        return sorted(latest, key=latest.get)
+
+    def published_tables(self) -> dict[str, list[str]]:
+        """The tables of every published run."""
+        return {r["run_id"]: r["tables"] for r in sorted(self._published(), key=lambda r: (r["sequence"], r["published_at"]))}
+
     def current_run(self) -> str | None:
-        rows = self._published()
-        if not rows:
-            return None
-        return max(rows, key=lambda r: (r["sequence"], r["published_at"]))["run_id"]
+        return next(reversed(self.published_runs()), None)
 
     def latest_run_before(self, run_id: str) -> str | None:
         """The most recently published run whose id sorts before ``run_id``.

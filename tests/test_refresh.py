@@ -55,7 +55,8 @@ def test_landing_keeps_values_exactly(spark):
 
 @pytest.mark.parametrize(
     "table, good, bad",
-    [("order_items", "10.00", "10.005"), ("order_items", "10.00", '"1,000.00"'), ("order_headers", "2020-03-10 10:00:00", "2020"), ("order_payments", ",1,12.00", ",1.5,12.00")],
+    [("order_items", "10.00", "10.005"), ("order_items", "10.00", '"1,000.00"'), ("order_headers", "2020-03-10 10:00:00", "2020"), ("order_payments", ",1,12.00", ",1.5,12.00"),
+     ("geolocation", "1.5", "1.5d"), ("geolocation", "1.5", " 1.5 "), ("order_payments", ",1,12.00", ',"1\n",12.00')],
 )
 def test_values_that_would_change_on_the_way_fail_the_run(spark, table, good, bad):
     root = tempfile.mkdtemp(prefix="land-")
