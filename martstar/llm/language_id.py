@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martstar.llm.shared import in_tasks, labelled_sample
-from martstar.llm.text_blocks import LOWER, column_bytes, text_slices
+from martstar.llm.text_blocks import LOWER, column_bytes, row_sums, text_slices
 
 STRETCH = 512
 UNDETERMINED = "und"
@@ -89,20 +89,27 @@ def _automata(samples: tuple[bytes, ...]) -> tuple[np.ndarray, list[np.ndarray]]
     return codes, tables
 
 
-def phrase_counts(texts: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
-    """The number of phrases of each text (rows) by each sample (columns). Texts are parsed in stretches of 512 bytes."""
+def phrase_counts(texts: pa.Array, samples: tuple[bytes, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of phrases of each text (rows) by each sample (columns), and how many of them are bytes that the sample lacks.
+
+    Texts are parsed in stretches of 512 bytes.
+    """
     codes, tables = _automata(samples)
     data, at = column_bytes(texts)
+    lettered = _letters(data)
     stretches = -(-np.diff(at) // STRETCH)
     rows = np.repeat(np.arange(len(texts)), stretches)
     starts = at[rows] + STRETCH * (np.arange(len(rows)) - np.repeat(np.cumsum(stretches) - stretches, stretches))
     sizes = np.minimum(at[rows + 1] - starts, STRETCH)
-    coded = np.append(codes[_letters(data)], np.zeros(STRETCH, np.uint8))
+    coded = np.append(codes[lettered], np.zeros(STRETCH, np.uint8))
     end = codes.max() + 1
     steps = coded[starts + np.arange(STRETCH)[:, None]]
     steps[np.arange(STRETCH)[:, None] >= sizes] = end
-    out = np.zeros((len(texts), len(samples)))
+    out, unknown = np.zeros((2, len(texts), len(samples)))
     for k, table in enumerate(tables):
+        missing = np.ones(256, bool)
+        missing[list(set(samples[k]))] = False
+        unknown[:, k] = row_sums(missing[lettered], at)
         state, phrases = np.zeros(len(rows), np.int32), np.ones(len(rows), np.int32)
         for step in steps:
             state = table[state + step]
@@ -110,7 +117,7 @@ def phrase_counts(texts: pa.Array, samples: tuple[bytes, ...]) -> np.ndarray:
             phrases -= over
             state ^= over
         out[:, k] = np.bincount(rows, phrases, len(texts))
-    return out
+    return out, unknown
 
 
 def _predict(languages: list[str], samples: tuple[bytes, ...]):
@@ -118,7 +125,9 @@ def _predict(languages: list[str], samples: tuple[bytes, ...]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            bits = phrase_counts(part.column("text"), samples) * costs
+            # A byte that a sample lacks costs the same in every language, however short its sample.
+            phrases, unknown = phrase_counts(part.column("text"), samples)
+            bits = phrases * costs + unknown * (costs.max(initial=0) - costs)
             order = np.sort(np.hstack([bits, np.full((len(bits), 1), np.inf if len(languages) == 1 else bits.max(initial=0))]), 1)
             known = part.column("lettered").to_numpy(zero_copy_only=False) & (len(languages) > 0)
             best = [languages[k] if ok else UNDETERMINED for k, ok in zip(bits.argmin(1) if languages else known, known)]
@@ -129,18 +138,28 @@ def _predict(languages: list[str], samples: tuple[bytes, ...]):
     return run
 
 
+def even_sample(texts: list[str], size: int) -> bytes:
+    """About ``size`` bytes of text, as evenly from all texts as their lengths allow."""
+    parts, left = [], size
+    for k, text in enumerate(sorted((t.encode() for t in texts), key=len)):
+        parts.append(text[: left // (len(texts) - k)])
+        left -= len(parts[-1])
+    return b" ".join(parts)
+
+
 def identify_languages(documents: DataFrame, labelled: DataFrame, sample_bytes: int = 50_000, labelled_rows: int = 100) -> DataFrame:
     """(doc_id, lang_pred, score) for every whole text.
 
     ``labelled`` has doc_id, text and lang; each language learns from up to
-    ``sample_bytes`` of text, of about ``labelled_rows`` documents. The score is the
+    ``sample_bytes`` of text, taken evenly from about ``labelled_rows`` documents. The score is the
     runner-up's share of the cost of both best languages, from 0.5 (a tie) up.
     Texts that are null or have no letter, and all texts where no language is
     known, are ``und`` with score 0. Ties go to the first language by name. One
     row per input row; further columns are ignored; an empty table gives an empty result.
     """
-    sample = labelled_sample(labelled.select("doc_id", "text", "lang").where("text is not null"), "lang", labelled_rows).orderBy("doc_id").toPandas()
-    texts = {lang: " ".join(group["text"]).encode() for lang, group in sample.groupby("lang")}
-    samples = tuple(_letters(np.frombuffer(t, np.uint8)).tobytes()[:sample_bytes] for t in texts.values())
+    sample = labelled_sample(labelled.select("doc_id", "text", "lang").where("text is not null"), "lang", labelled_rows)
+    sample = sample.withColumn("text", F.substring("text", 1, sample_bytes)).orderBy("doc_id").toPandas()
+    texts = {lang: even_sample(list(group["text"]), sample_bytes) for lang, group in sample.groupby("lang")}
+    samples = tuple(_letters(np.frombuffer(t, np.uint8)).tobytes() for t in texts.values())
     rows = documents.select("doc_id", "text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
     return in_tasks(rows, _predict(list(texts), samples), f"doc_id {dict(documents.dtypes)['doc_id']}, lang_pred string, score double")

@@ -10,7 +10,7 @@ domain to the driver and back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from martstar.llm.shared import Workspace, in_tasks, labelled_sample
 from martstar.llm.text_blocks import U64, Words, text_slices
 
 WORD_BUCKETS = 512
-STEPS = 40
+STEPS = 60
+PENALTY = 1e-6
 
 
 def word_profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,12 +69,36 @@ def _memberships(weights: np.ndarray):
     return run
 
 
-def _rate(steps: list[np.ndarray], least: float) -> Column:
-    """The rate after all steps so far: each adds a price per domain and is cut off at ``least``."""
-    rate = F.lit(max(1.0, least))
-    for prices in steps:
-        rate = F.greatest(F.lit(least), rate + sum((F.col("posteriors")[k] * float(p) for k, p in enumerate(prices)), F.lit(0.0)))
-    return rate
+def _rate(prices: np.ndarray, least: float) -> Column:
+    """A rate of 1 (or ``least``) moved by the prices of a document's domains, and cut off at ``least``."""
+    moved = sum((F.col("posteriors")[k] * float(p) for k, p in enumerate(prices)), F.lit(max(1.0, least)))
+    return F.greatest(F.lit(least), moved)
+
+
+def solve_prices(measure: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, float]], gram: np.ndarray, wanted: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Prices whose rates bring each domain's tokens closest to ``wanted``, and what is still missing.
+
+    Gradients add up in the prices, and only the rates made from them are
+    projected. ``measure`` gives, for some prices, the tokens of each domain, the
+    Gram matrix of the documents that are free to move, which scales the next
+    step, and the value that a step must not lower. A small penalty on prices
+    keeps them finite where no rates reach the targets.
+    """
+    prices, step, best, kept = np.zeros(len(wanted)), np.zeros(len(wanted)), -np.inf, (np.zeros(len(wanted)), wanted)
+    for _ in range(STEPS):
+        tokens, free, value = measure(prices)
+        value = wanted @ prices - value - PENALTY / 2 * prices @ gram @ prices
+        if value < best - 1e-12 * abs(best):
+            step = step / 2
+            prices = kept[0] + step
+            continue
+        best, kept = value, (prices, wanted - tokens)
+        slope = kept[1] - PENALTY * gram @ prices
+        if np.abs(slope).max() <= tolerance * wanted.sum():
+            break
+        step = np.linalg.lstsq(free + PENALTY * gram, slope, rcond=None)[0]
+        prices = prices + step
+    return kept
 
 
 def mixing_rates(documents: DataFrame, label: str, targets: dict[str, float], size: float | None = 1.0, least: float = 0.0, labelled_rows: int = 2_000, tolerance: float = 1e-6) -> DataFrame:
@@ -85,18 +110,18 @@ def mixing_rates(documents: DataFrame, label: str, targets: dict[str, float], si
     are; None takes the smallest size that no domain has to shrink for. Rates are at
     least ``least``.
 
-    Minimises the squared gap between expected and wanted domain tokens, with
-    gaps weighed by the inverse Gram matrix of the memberships, for which a
-    full gradient step never overshoots. It ends when all gaps are under
-    ``tolerance`` of the tokens, when a step brings under 2 % (targets that no rates
-    reach) or after 40 steps.
+    Of all rates that come closest to the wanted tokens, those nearest to 1 are
+    taken. The search ends where no change of rates brings the domains closer, up
+    to ``tolerance`` of all tokens, or after 60 passes.
 
     Returns one row per input row: doc_id, n_tokens (words), posteriors (in the
-    order of the sorted domain names), domain (the likeliest), rate, and copies
-    (a whole number whose expectation is the rate, drawn by a hash of doc_id).
+    order of the sorted domain names), domain (the likeliest), rate, copies
+    (a whole number whose expectation is the rate, drawn by a hash of doc_id), and
+    gaps (the same in every row: per domain the expected tokens still missing, as a
+    share of all wanted ones).
     Blank and null texts have no tokens and the posterior of an empty profile.
-    Without any labelled row, every rate is 1 and posteriors and domain are
-    null. An empty table gives an empty result; further columns are ignored.
+    Without any labelled row, every rate is 1 and posteriors, domain and
+    gaps are null. An empty table gives an empty result; further columns are ignored.
     """
     work = Workspace(documents.sparkSession, "source-mixing")
     kind = dict(documents.dtypes)["doc_id"]
@@ -106,7 +131,7 @@ def mixing_rates(documents: DataFrame, label: str, targets: dict[str, float], si
     known = sorted(set(sample["domain"]))
     if not known:
         counts = documents.select("doc_id", F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("([^\\x20\\x09-\\x0D]+)"))).cast("long").alias("n_tokens"))
-        return counts.select("*", F.lit(None).cast("array<double>").alias("posteriors"), F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"), F.lit(1).cast("long").alias("copies"))
+        return counts.select("*", F.lit(None).cast("array<double>").alias("posteriors"), F.lit(None).cast("string").alias("domain"), F.lit(1.0).alias("rate"), F.lit(1).cast("long").alias("copies"), F.lit(None).cast("array<double>").alias("gaps"))
     profiles = np.frombuffer(b"".join(sample["profile"]), np.float16).reshape(-1, WORD_BUCKETS)
     weights = fit_domains(profiles, np.array([known.index(d) for d in sample["domain"]]))
     members = work.write(in_tasks(documents.select("doc_id", "text"), _memberships(weights), f"doc_id {kind}, n_tokens long, posteriors array<double>"), "memberships")
@@ -118,19 +143,21 @@ def mixing_rates(documents: DataFrame, label: str, targets: dict[str, float], si
     shares = np.array([targets.get(d, 0.0) for d in known])
     shares = shares / max(shares.sum(), 1e-12)
     wanted = shares * (size * there.sum() if size is not None else np.max(there / np.maximum(shares, 1e-12), where=shares > 0, initial=0.0))
-    steps: list[np.ndarray] = []
-    before = np.inf
-    inverse = np.linalg.pinv(gram)
-    for _ in range(STEPS if there.sum() else 0):
-        rate = _rate(steps, least)
-        now = members.select("n_tokens", "posteriors", rate.alias("rate")).agg(*(F.sum(F.col("rate") * F.col("n_tokens") * F.col("posteriors")[k]) for k in each)).first()
-        gaps = wanted - np.array(now)
-        prices = inverse @ gaps
-        loss = float(gaps @ prices)
-        if np.abs(gaps).max() <= tolerance * wanted.sum() or loss > 0.98 * before:
-            break
-        before = loss
-        steps.append(prices)
+    pairs = [(i, j) for i in each for j in each if i <= j]
+
+    def measure(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        rate, tokens = F.col("rate"), F.col("n_tokens")
+        moved = sum((F.col("posteriors")[k] * float(p) for k, p in enumerate(prices)), F.lit(0.0))
+        free = F.when(rate > least, tokens).otherwise(0)
+        value = tokens * (rate * moved - 0.5 * (rate - max(1.0, least)) * (rate - max(1.0, least)))
+        sums = members.withColumn("rate", _rate(prices, least)).agg(*(F.sum(rate * tokens * F.col("posteriors")[k]) for k in each), *(F.sum(free * F.col("posteriors")[i] * F.col("posteriors")[j]) for i, j in pairs), F.sum(value)).first()
+        matrix = np.zeros((len(known), len(known)))
+        for (i, j), x in zip(pairs, sums[len(known) :]):
+            matrix[i, j] = matrix[j, i] = x
+        return np.array(sums[: len(known)]), matrix, sums[-1]
+
+    prices, missing = solve_prices(measure, gram, wanted, tolerance) if there.sum() else (np.zeros(len(known)), np.zeros(len(known)))
+    gaps = F.array(*(F.lit(float(g)) for g in missing / max(wanted.sum(), 1e-12)))
     place = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    rated = members.select("doc_id", "n_tokens", "posteriors", F.element_at(F.array(*map(F.lit, known)), place).alias("domain"), _rate(steps, least).alias("rate"))
-    return rated.select("*", copies)
+    rated = members.select("doc_id", "n_tokens", "posteriors", F.element_at(F.array(*map(F.lit, known)), place).alias("domain"), _rate(prices, least).alias("rate"))
+    return rated.select("*", copies, gaps.alias("gaps"))
