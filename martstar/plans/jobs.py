@@ -16,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martstar.operators import analytics as A
+from martstar.operators import baskets
 from martstar.operators import calendar as C
 from martstar.operators import cleaning as CL
 from martstar.operators import contracts as K
+from martstar.operators import late_risk, parcels
 from martstar.operators import profiling as P
 from martstar.operators import reports as R
 from martstar.operators import service
@@ -228,6 +230,9 @@ person_purchase_history = _on_model(R.person_purchase_history)
 category_review_delivery = _on_model(R.category_review_delivery)
 cohort_retention = _on_model(R.cohort_retention)
 state_delivery_performance = _on_model(R.state_delivery_performance)
+shipping_distance = _on_model(parcels.shipping_distance)
+product_affinity = _on_model(baskets.product_affinity)
+late_delivery_risk = _on_model(late_risk.late_delivery_risk)
 approx_delivered_customers = _on_model(R.approx_delivered_customers)
 approx_delivery_days_quantiles = _on_model(R.approx_delivery_days_quantiles)
 
