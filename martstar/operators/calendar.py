@@ -41,6 +41,13 @@ def calendar_bounds(orders: DataFrame, order_items: DataFrame, order_reviews: Da
     return candidates.agg(F.min("_first").alias("start_date"), F.add_months(F.max("_last"), 12).alias("end_date"))
 
 
+def known_bounds(bounds: DataFrame) -> DataFrame:
+    """The bounds as constants: computed now, instead of in every plan that tests a date."""
+    start, end = bounds.first()
+    constants = [F.lit(day).cast("date").alias(name) for name, day in (("start_date", start), ("end_date", end))]
+    return bounds.sparkSession.range(1).select(*constants)
+
+
 def in_calendar(d: Column, start: str = "start_date", end: str = "end_date") -> Column:
     """True when the date ``d`` lies within the bounds columns (NULL when d is NULL)."""
     return (d >= F.col(start)) & (d <= F.col(end))

@@ -2,7 +2,7 @@
 
 Each builder reduces its input to one row per natural key (exact repeats
 count once), then adds its key: a dense surrogate key, or with
-``add_key=with_row_key`` one that needs no shuffle (see
+``add_key=with_natural_key`` the natural key itself (see
 :mod:`martstar.operators.keys`).
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martstar.functions import date_key, days_between, status_is
 from martstar.operators.calendar import in_calendar
-from martstar.operators.keys import with_surrogate_key
+from martstar.operators.keys import one_row_per_key, with_surrogate_key
 
 
 def customer_classification(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def dim_customer(customers: DataFrame, classification: DataFrame, add_key=with_s
         "customer_zip_code_prefix",
         "customer_segment",
     ]
-    keyed = add_key(customers.select(*cols).distinct(), "customer_id", "customer_key")
+    keyed = add_key(one_row_per_key(customers.select(*cols), "customer_id", add_key), "customer_id", "customer_key")
     typed = keyed.join(classification.select("customer_unique_id", "customer_type"), "customer_unique_id", "left")
     return typed.select("customer_key", *cols, "customer_type")
 
@@ -83,7 +83,7 @@ def dim_product(products: DataFrame, add_key=with_surrogate_key) -> DataFrame:
         "cost",
         "price",
     )
-    return add_key(rows.distinct(), "product_id", "product_key")
+    return add_key(one_row_per_key(rows, "product_id", add_key), "product_id", "product_key")
 
 
 def dim_seller(sellers: DataFrame, add_key=with_surrogate_key) -> DataFrame:
@@ -95,7 +95,7 @@ def dim_seller(sellers: DataFrame, add_key=with_surrogate_key) -> DataFrame:
         "seller_contact_age",
         "seller_zip_code_prefix",
     )
-    return add_key(rows.distinct(), "seller_id", "seller_key")
+    return add_key(one_row_per_key(rows, "seller_id", add_key), "seller_id", "seller_key")
 
 
 def delivery_band(days: str | F.Column) -> F.Column:
@@ -133,7 +133,7 @@ def modelled_orders(orders: DataFrame, bounds: DataFrame, add_key=with_surrogate
         "order_delivered_customer_date",
         "order_estimated_delivery_date",
     )
-    distinct_orders = selected.distinct()
+    distinct_orders = one_row_per_key(selected, "order_id", add_key)
     purchase = F.to_date("order_purchase_timestamp")
     approved = F.to_date("order_approved_at")
     estimate = F.to_date("order_estimated_delivery_date")

@@ -15,7 +15,7 @@ rows, fixed by the hash width, not by the data) are turned into start
 offsets and broadcast back.
 
 Reports that only join on keys and never show them need no dense numbers:
-:func:`with_row_key` names a row by its own content, without any shuffle.
+:func:`with_natural_key` lets the natural key stand in, without any shuffle.
 """
 
 from __future__ import annotations
@@ -83,15 +83,22 @@ def keeping_keys(existing: DataFrame):
     return add_key
 
 
-def with_row_key(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:
-    """Add ``key_name``, a text made of the natural key and a hash of the other columns, as the first column.
+def with_natural_key(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:
+    """Add ``key_name``, a copy of the natural key, as the first column.
 
-    Like a surrogate key it tells apart rows that share a natural key but
-    differ elsewhere. The columns must be the same whenever they are
-    computed, which rules out averages of doubles.
+    Spark sees that both columns are one, so rows that lie together by natural
+    key need no shuffle to be joined by ``key_name``.
     """
-    others = [c for c in df.columns if c != natural_key]
-    return df.select(F.concat_ws(" ", natural_key, F.hex(F.xxhash64(*others))).alias(key_name), "*")
+    return df.select(F.col(natural_key).alias(key_name), "*")
+
+
+def one_row_per_key(df: DataFrame, natural_key: str, add_key) -> DataFrame:
+    """``df`` without repeats, ready for ``add_key``.
+
+    Under :func:`with_natural_key` the key alone tells rows apart, which the
+    uniqueness rules of silver guarantee; columns that a report doesn't use are then never read.
+    """
+    return df.dropDuplicates([natural_key]) if add_key is with_natural_key else df.distinct()
 
 
 def surrogate_keys(df: DataFrame, natural_key: str, key_name: str) -> DataFrame:

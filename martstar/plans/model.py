@@ -19,7 +19,7 @@ from martstar.operators import calendar as cal
 from martstar.operators import dimensions as dims
 from martstar.operators import facts
 from martstar.operators.cleaning import clean_all
-from martstar.operators.keys import with_row_key, with_surrogate_key
+from martstar.operators.keys import with_natural_key, with_surrogate_key
 from martstar.sources.raw import read_raw
 from martstar.sources.tables import GOLD_TABLES, RAW_TABLES
 
@@ -39,14 +39,16 @@ class Warehouse:
         self.load_ts = load_ts or _dt.datetime.now().replace(microsecond=0)
         self._gold = dict(gold or {})
         self._silver = dict(silver or {})
-        self._add_key = with_surrogate_key if dense_keys else with_row_key
+        self._add_key = with_surrogate_key if dense_keys else with_natural_key
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, load_ts: _dt.datetime | None = None, dense_keys: bool = True) -> "Warehouse":
         """Raw extracts stored as ``<folder>/<table>.parquet``.
 
-        Without ``dense_keys`` orders, customers, products and sellers have text
-        keys that need no shuffle: enough for reports, which join on keys but don't show them.
+        Without ``dense_keys`` orders, customers, products and sellers are keyed by
+        their ids, which takes no shuffle: enough for reports, which join on keys but
+        don't show them. The calendar's bounds are then computed first, once, so that
+        every scan can skip rows outside them.
         """
         return cls(read_raw(spark, folder, RAW_TABLES), load_ts, dense_keys=dense_keys)
 
@@ -92,7 +94,8 @@ class Warehouse:
             d = self._given("dim_date")
             return d.agg(F.min("full_date").alias("start_date"), F.max("full_date").alias("end_date"))
         s = self.silver
-        return cal.calendar_bounds(s["order_headers"], s["order_items"], s["order_reviews"])
+        bounds = cal.calendar_bounds(s["order_headers"], s["order_items"], s["order_reviews"])
+        return bounds if self._add_key is with_surrogate_key else cal.known_bounds(bounds)
 
     @cached_property
     def classification(self) -> DataFrame:
