@@ -68,7 +68,7 @@ def _blocks(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         "conv_id", "past", "position", (F.col("position") / BLOCK_TURNS).cast("int").alias("block"), path(before).alias("above"), path(whole).alias("end"),
         F.coalesce(F.sum("id.bytes").over(before), F.lit(0)).alias("bytes_above"), F.coalesce(F.sum("id.bytes").over(whole), F.lit(0)).alias("n_bytes"), F.count("id").over(whole).alias("n_turns"),
         *(F.lead("id", k).over(ordered).alias(f"turn{k}") for k in range(BLOCK_TURNS)),
-    )
+    )
     return placed.where((F.col("position") % BLOCK_TURNS == 0) & (~F.col("past") | (F.col("position") == 0)))
 
 
@@ -123,6 +123,6 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None)
     saved = F.col("shared") - F.col("shared_bytes") - (F.col("n_convs") - 1) * F.col("bytes_above")
     described = nodes.join(children, "id", "left").join(parents, "parent", "left").join(owned, "conv_id").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", F.coalesce("n_children", F.lit(0)).alias("n_children"), "n_leaves", saved.alias("saved_tokens")
-    )
+    )
     ends = blocks.where("block = 0").select("conv_id", F.col("end").alias("id")).join(nodes.select("id", F.col("conv_id").alias("node_conv_id"), "depth"), "id")
     return ConversationTrie(described, ends.select("conv_id", "node_conv_id", "depth"))

@@ -135,7 +135,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 _as_text(found[own]), _as_text(changed), pa.array(likeness(found[own], changed)), pa.array(likeness(found[own], found[own + 1])),
             ],
             ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
-        )
+        )
 
 
 def _bucket(place: str, edges: list[int], first: int = 0) -> Column:

@@ -8,6 +8,7 @@ words around those are ever compared.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,17 +21,29 @@ from martstar.llm.shared import in_tasks
 from martstar.llm.text_blocks import ALNUM_BYTES, Words, text_slices
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Opening words of common notices.
+#: Standard notices by label. Licences of one family differ in a few words only: phrases in brackets must stand in a match as they are.
 TEMPLATES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under a creative commons attribution noncommercial 4 0 international license": "cc-by-nc",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "this source code form is subject to the terms of the mozilla public license": "mpl-2",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files": "mit",
+    "released under the [mit license]": "mit",
+    "licensed under the [apache license version 2] 0 the license you may not use this file except in compliance with the license": "apache-2",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
+    "this source code form is subject to the terms of the [mozilla public license] v 2 0": "mpl-2",
 }
+GNU_LICENSES = {
+    "[gnu general public license] [version 2]": "gpl-2",
+    "[gnu general public license] [version 3]": "gpl-3",
+    "[gnu lesser general public license] [version 2 1]": "lgpl-2.1",
+    "[gnu lesser general public license] [version 3]": "lgpl-3",
+    "[gnu affero general public license] [version 3]": "agpl-3",
+}
+for _names, _label in GNU_LICENSES.items():
+    _name, _version = _names.split("] ")
+    TEMPLATES[f"is free software you can redistribute it and or modify it under the terms of the {_name}] as published by the free software foundation either {_version}"] = _label
+    TEMPLATES[f"is licensed under the {_name}] {_version}"] = _label
+for _terms in ("", "sharealike", "noncommercial", "noderivatives", "noncommercial sharealike", "noncommercial noderivatives"):
+    _label = "-".join(["cc-by", *({"sharealike": "sa", "noncommercial": "nc", "noderivatives": "nd"}[t] for t in _terms.split())])
+    for _version in ("4 0] international", "3 0] unported"):
+        TEMPLATES[f"licensed under a creative commons [{' '.join(['attribution', *_terms.split(), _version])} license"] = _label
 #: A block has twice the words of its template, and at least this many.
 BLOCK_WORDS = 32
 
@@ -41,12 +54,13 @@ def word_hashes(phrase: str) -> np.ndarray:
 
 @dataclass
 class Template:
-    """A template's distinct words, rarest first, how many of them a match needs, and in how many words of a text."""
+    """A template's distinct words, rarest first, how many of them a match needs, in how many words of a text, and which phrases among them."""
 
     label: str
     words: np.ndarray
     needed: int
-    block: int = BLOCK_WORDS
+    block: int
+    phrases: list[np.ndarray]
 
     @property
     def prefix(self) -> np.ndarray:
@@ -69,6 +83,7 @@ def _word_counts(vocabulary: np.ndarray):
 def ordered_templates(documents: DataFrame, templates: dict[str, str], threshold: float) -> list[Template]:
     """Templates with their words ordered by frequency over all documents."""
     spelled = [word_hashes(t) for t in templates]
+    phrases = [[word_hashes(p) for p in re.findall(r"\[(.*?)\]", t)] for t in templates]
     sets = [np.unique(hashes) for hashes in spelled]
     vocabulary = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]))
     counted = in_tasks(documents.select("text"), _word_counts(vocabulary), "word long, n long").groupBy("word").agg(F.sum("n")).collect() if len(vocabulary) else []
@@ -76,18 +91,29 @@ def ordered_templates(documents: DataFrame, templates: dict[str, str], threshold
     for word, n in counted:
         counts[word] = n
     rank = {h: (n, h) for h, n in zip(vocabulary.tolist(), counts.tolist())}
-    return [Template(label, np.array(sorted(s.tolist(), key=rank.get), np.uint64), int(np.ceil(threshold * len(s) - 1e-9)), max(BLOCK_WORDS, 2 * len(hashes))) for s, hashes, label in zip(sets, spelled, templates.values())]
+    return [Template(label, np.array(sorted(s.tolist(), key=rank.get), np.uint64), int(np.ceil(threshold * len(s) - 1e-9)), max(BLOCK_WORDS, 2 * len(hashes)), held) for s, hashes, held, label in zip(sets, spelled, phrases, templates.values())]
+
+
+def phrase_places(words: Words, phrase: np.ndarray) -> np.ndarray:
+    """Where the phrase's words stand in a row within one text: the first word of each place."""
+    at = np.flatnonzero(words.hashes == phrase[0])
+    at = at[at + len(phrase) <= len(words.hashes)]
+    for k, h in enumerate(phrase[1:], 1):
+        at = at[words.hashes[at + k] == h]
+    return at[at + len(phrase) <= words.at[np.searchsorted(words.at, at, "right")]]
 
 
 def matches(words: Words, templates: list[Template]) -> dict[int, dict[str, float]]:
     """Per row the labels whose template a block holds, with the largest share of template words found.
 
     Every block is looked at: a word counts for all blocks that start after the
-    same word's last place before it and reach as far as the word itself.
+    same word's last place before it and reach as far as the word itself. Texts
+    of fewer words than a match needs are passed over.
     """
     found: dict[int, dict[str, float]] = {}
     for template in templates:
         at = np.flatnonzero(np.isin(words.hashes, template.words))
+        at = at[words.counts[np.searchsorted(words.at, at, "right") - 1] >= template.needed]
         rare = at[np.isin(words.hashes[at], template.prefix)]
         if not len(rare):
             continue
@@ -101,6 +127,10 @@ def matches(words: Words, templates: list[Template]) -> dict[int, dict[str, floa
         first[order[1:][again]] = np.maximum(first[order[1:][again]], order[:-1][again] + 1)
         held = np.cumsum(np.bincount(first, minlength=len(at)) - np.append(0, np.ones(len(at) - 1, np.int64)))
         enough = held >= template.needed
+        for phrase in template.phrases:
+            places = np.append(phrase_places(words, phrase), len(words.hashes)) if enough.any() else np.array([len(words.hashes)])
+            following = places[np.minimum(np.searchsorted(places, at), len(places) - 1)]
+            enough &= following + len(phrase) <= np.minimum(at + template.block, words.at[rows + 1])
         for row, n in zip(rows[enough].tolist(), held[enough].tolist()):
             labels = found.setdefault(row, {})
             labels[template.label] = max(labels.get(template.label, 0.0), n / len(template.words))
@@ -114,14 +144,10 @@ def _scan(templates: list[Template], phrases: dict[str, str]):
             words = Words(part.column("text"), ALNUM_BYTES)
             n, places, base = part.num_rows, [], {}
             for hashes, label in spelled:
-                at = np.flatnonzero(words.hashes == hashes[0])
-                at = at[at + len(hashes) <= len(words.hashes)]
-                for k, h in enumerate(hashes[1:], 1):
-                    at = at[words.hashes[at + k] == h]
+                at = phrase_places(words, hashes)
                 rows = np.searchsorted(words.at, at, "right") - 1
-                inside = at + len(hashes) <= words.at[rows + 1]
-                places.append(np.stack([rows[inside], (at - words.at[rows])[inside]], 1))
-                for row in set(rows[inside].tolist()):
+                places.append(np.stack([rows, at - words.at[rows]], 1))
+                for row in set(rows.tolist()):
                     base.setdefault(row, set()).add(label)
             places = np.concatenate([*places, np.zeros((0, 2), np.int64)])
             first, last = np.full(n, np.iinfo(np.int64).max), np.full(n, -1)
@@ -136,7 +162,7 @@ def _scan(templates: list[Template], phrases: dict[str, str]):
                     pa.array(last, mask=last < 0), pa.array([",".join(sorted(base.get(k, ()))) for k in range(n)], pa.string()), pa.array(labels, pa.string()), pa.array(scores, pa.float64()),
                 ],
                 ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"],
-            )
+            )
 
     return run
 
@@ -149,7 +175,7 @@ def scan_licenses(documents: DataFrame, templates: dict[str, str] = TEMPLATES, p
     (places where a phrase's words stand in a row), first_word and last_word (the
     first and last of these places, null without any), base_labels (of phrases),
     labels (of phrases and of templates of whose words a block holds at least
-    ``threshold``), both sorted, distinct and joined by commas, and score (1 for
+    ``threshold``, and its bracketed phrases word for word), both sorted, distinct and joined by commas, and score (1 for
     a phrase, else the best share of a matching template). Null texts count as empty; further columns are ignored;
     an empty table gives an empty result.
     """

@@ -74,7 +74,7 @@ class PassageModel:
         return {
             "output": np.append(s["bag"].T @ error, error.sum()), "attend": (s["content"] * s["gate"]).T @ pull, "content": s["h"].T @ content, "gate": s["h"].T @ gate,
             "encode": np.vstack([s["x"].T @ h, h.sum(0)]),
-        }
+        }
 
 
 def fit_passages(texts: pa.Array, labels: np.ndarray, steps: int = 150) -> PassageModel | None:

@@ -27,7 +27,7 @@ MARKS = np.array([33 <= b < 127 and not chr(b).isalnum() for b in range(256)])
 FEATURES = {
     "n_symbols/n_chars": -1, "n_dup_lines/n_lines": -1, "n_repeat_words/n_words": -1, "n_upper/n_letters": -1, "n_digits/n_chars": 0,
     "n_marks/n_chars": -1, "n_bare_marks/n_words": -1, "n_distinct_words/n_words": 0, "word_chars/n_words": 0, "n_words/n_lines": 0,
-}
+}
 LABELLED_ROWS = 20_000
 
 
@@ -61,7 +61,7 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "n_lines": tally(line_rows), "n_letters": row_sums(LETTERS[data], at), "n_upper": row_sums((data >= 65) & (data < 91), at),
             "n_digits": row_sums((data >= 48) & (data < 58), at), "n_marks": row_sums(MARKS[data], at),
             "n_bare_marks": row_sums((lengths == 1) & MARKS[data[words.starts]], words.at), "n_distinct_words": tally(words.rows[first_of_each(words.hashes, words.rows)]),
-        }
+        }
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), *(pa.array(counts[c].astype(np.int64)) for c in (*BASE_COUNTS, *OTHER_COUNTS))], ["doc_id", *BASE_COUNTS, *OTHER_COUNTS])
 
 

@@ -159,6 +159,22 @@ def test_licence_templates_match_at_every_word(spark):
     assert [tuple(r) for r in got] == [("short", 1.0)] * 32 + [("long", 1.0)] * 8 + [("", 0.0)] * 2
 
 
+def test_each_notice_gets_its_own_license(spark):
+    gnu = "This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} License as published by the Free Software Foundation, either version {2} of the License, or (at your option) any later version. This {0} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY. See the GNU {1} License for more details."
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    notices = [
+        (gnu.format("program", "General Public", "2"), "gpl-2"), (gnu.format("program", "General Public", "3"), "gpl-3"),
+        (gnu.format("library", "Lesser General Public", "2.1"), "lgpl-2.1"), (gnu.format("library", "Lesser General Public", "3"), "lgpl-3"), (gnu.format("program", "Affero General Public", "3"), "agpl-3"),
+        ("Foo is licensed under the GNU Affero General Public License, version 3.", "agpl-3"), ("The General Public had no license in version 3 of the GNU story; the library is free.", ""),
+        (creative.format(""), "cc-by"), (creative.format("-ShareAlike"), "cc-by-sa"), (creative.format("-NonCommercial"), "cc-by-nc"), (creative.format("-NonCommercial-NoDerivatives"), "cc-by-nc-nd"),
+        ("Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.", "apache-2"),
+    ]
+    notices.append((notices[0][0] + " Or: " + notices[8][0], "cc-by-sa,gpl-2"))
+    texts = [text for text, _ in notices] + [f"{'word ' * 50}{text} {'more ' * 50}" for text, _ in notices]
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == [label for _, label in notices] * 2
+
+
 @pytest.mark.parametrize("dropout", [0.0, 0.3, 1.0])
 def test_pieces_decode_to_the_text(rows, documents, dropout):
     encoded = subword.encode_documents(documents, piece_model(), dropout)
@@ -267,7 +283,7 @@ def test_empty_tables_and_repeated_rows(spark, documents, labels):
         near_duplicates.near_duplicates, lambda d: quality_rules.judge_quality(d, labels.limit(0)), lambda d: passage_quality.score_quality(d, d.selectExpr("doc_id", "text", "1 as quality")),
         lambda d: language_id.identify_languages(d, d), lambda d: source_mixing.mixing_rates(d, "lang", {"en": 1.0}), license_scan.scan_licenses, lambda d: subword.encode_documents(d, piece_model()),
         edit_fingerprints.compare_fingerprints, lambda d: secret_scan.find_secrets(d, secret_scan.learn_secrets(d)),
-    ]
+    ]
     for run in runs:
         assert run(none).count() == 0
         assert run(odd).count() == 4
