@@ -45,7 +45,7 @@ def test_parcels_by_hand(spark):
         "sellers": [seller("s1"), seller("s2", zip_="02002")],
         # A quarter of the equator: 10,007.5 km.
         "geolocation": [geo("01001", 0.0, 0.0), geo("02002", 0.0, 90.0)],
-    }
+    }
     got = [tuple(r) for r in parcels.shipping_distance(model(spark, rows)).collect()]
     assert got == [(0, 2, 6.5, 4.0, 0.5), (10000, 1, 2.0, 4.0, 1.0), (None, 1, 2.0, 4.0, 0.0)]
 
