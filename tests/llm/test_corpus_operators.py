@@ -263,6 +263,19 @@ def test_network_finds_keys_by_their_looks():
     assert np.mean(["#" in t for t in redacted[100:]]) < 0.15
 
 
+def test_forms_of_keys_that_were_never_taught(documents):
+    """Random strings in forms that are made up for this test, though shaped like real credentials."""
+    rng = random.Random(6)
+    some = lambda n, letters="ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789": "".join(rng.choices(letters, k=n))
+    forms = [lambda: f"xoxb-{some(12, '0123456789')}-{some(24)}", lambda: "npm_" + some(36), lambda: f"SG_{some(22)}_{some(43)}", lambda: some(32, "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")]
+    model = secret_scan.learn_secrets(documents)
+    spans = lambda texts: next(secret_scan._scan(model, None)(iter([pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})]))).column("spans").to_pylist()
+    for form in forms:
+        assert np.mean([s != "" for s in spans([f"see {form()} for" for _ in range(100)])]) >= 0.9
+    plain = ["see " + "_".join(rng.choices(SYLLABLES["en"], k=12)) + " for" for _ in range(200)]
+    assert np.mean([s != "" for s in spans(plain)]) <= 0.05
+
+
 def test_unclear_secrets_keep_their_recall():
     """One in ten strings is a secret, and looks like the others."""
     rng = random.Random(3)
