@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martstar.plans import refresh as RF
 from martstar.plans.model import Warehouse
-from martstar.sources.csv_landing import land_bronze
+from martstar.sources.csv_landing import land_bronze, read_csv_extract, split_records
 from martstar.sources.publish import LayerStore
 from martstar.sources.tables import GOLD_TABLES, RAW_SCHEMAS, RAW_TABLES
 from minidata import base_rows, frames, item
@@ -53,6 +54,48 @@ def test_landing_keeps_values_exactly(spark):
     assert g[1]["zip_code_prefix"] == "00501 " and g[1]["geolocation_state"] == ""
 
 
+def small_blocks(spark, size):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+
+
+@pytest.fixture
+def file_settings(spark):
+    names = [f"spark.sql.{n}" for n in ("files.maxPartitionBytes", "files.openCostInBytes", "files.minPartitionNum", "execution.arrow.maxRecordsPerBatch")]
+    before = {n: spark.conf.get(n, None) for n in names}
+    yield
+    for name, value in before.items():
+        spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("size", [100, 1000, 20_000])
+def test_large_file_is_landed_in_blocks(spark, file_settings, size):
+    """Made-up reviews whose comments hold quotes and line breaks, some of them longer than several blocks."""
+    rng, folder = random.Random(size), tempfile.mkdtemp(prefix="blocks-")
+    comment = lambda: "".join(rng.choices(["a", "é", ",", '""', "\n", "\r\n", " x", "\n\n"], k=rng.choice([0, 3, 12, 90])))
+    rows = [f'r{k},o{k},{k % 5},,"{comment()}",2020-03-15 00:00:00,' if k % 3 else f"r{k},o{k},,plain,,," for k in range(300)]
+    for name, part in (("a", rows[:200]), ("b", rows[200:]), ("c", [])):
+        os.makedirs(f"{folder}/order_reviews.csv", exist_ok=True)
+        with open(f"{folder}/order_reviews.csv/{name}.csv", "w", newline="", encoding="utf-8") as f:
+            f.write(HEADERS["order_reviews"] + "\n" + "".join(r + "\n" for r in part))
+    schema, path = RAW_SCHEMAS["order_reviews"], f"{folder}/order_reviews.csv"
+    whole = sorted(map(str, read_csv_extract(spark, path, schema).collect()))
+    small_blocks(spark, size)
+    got = read_csv_extract(spark, path, schema, whole_file_bytes=10)
+    assert len(whole) == 300 and sorted(map(str, got.collect())) == whole
+    assert sorted(r.record for r in split_records(spark, path).collect()) == sorted(rows)
+    assert got.schema == schema
+
+
+def test_bad_value_in_a_block_fails(spark, file_settings):
+    folder = tempfile.mkdtemp(prefix="blocks-")
+    write_extracts(folder, GOOD | {"order_payments": [f"o{k},1,credit_card,{'x' if k == 70 else 1},12.00" for k in range(90)]})
+    small_blocks(spark, 200)
+    with pytest.raises(Exception, match="payment_installments is no int"):
+        read_csv_extract(spark, f"{folder}/order_payments.csv", RAW_SCHEMAS["order_payments"], whole_file_bytes=10).collect()
+
+
 @pytest.mark.parametrize(
     "table, good, bad",
     [("order_items", "10.00", "10.005"), ("order_items", "10.00", '"1,000.00"'), ("order_headers", "2020-03-10 10:00:00", "2020"), ("order_payments", ",1,12.00", ",1.5,12.00"),
