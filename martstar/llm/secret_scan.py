@@ -14,14 +14,14 @@ import itertools
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martstar.llm.shared import in_tasks, labelled_sample, part_of
+from martstar.llm.shared import in_tasks, part_of
 
 KINDS = ("assign", "access", "hex", "learned")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -32,6 +32,9 @@ WORD = re.compile(r"[A-Za-z0-9]+")
 BEFORE, INSIDE, AFTER = 16, 40, 8
 WIDTH, DIMENSIONS, FILTERS = 4, 8, 16
 LEAST = 16
+RECALL = 0.98
+# The network's arrays and their shapes.
+WEIGHTS = {"letters": (256, DIMENSIONS), "filters": (WIDTH * DIMENSIONS, FILTERS), "bias": (FILTERS,), "output": (FILTERS + 1,)}
 
 DIGITS, UPPER, LOWER = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Written forms of keys: what they begin with, their characters, fewest and most of them, and how many stand between dashes (0: no dashes).
@@ -120,27 +123,14 @@ class SecretModel:
         return 1 / (1 + np.exp(-(self.slope * self.logits(_codes(windows)) + self.shift))) if windows else np.zeros(0)
 
 
-def fit_secret_model(windows: list[str], labels: np.ndarray, recall: float = 0.98, epochs: int = 12) -> SecretModel | None:
-    """Fits on four fifths of the labelled findings; calibrates and sets the threshold on the rest.
-
-    The threshold is the highest that still finds ``recall`` of the held-out
-    secrets, however low; ``precision`` of the model says what that costs. Without both kinds of finding there is no model.
-    """
-    if not 0 < labels.sum() < len(labels):
-        return None
-    rng = np.random.default_rng(5)
-    model = SecretModel(*(rng.normal(0, s, shape).astype(np.float32) for s, shape in ((0.5, (256, DIMENSIONS)), (0.2, (WIDTH * DIMENSIONS, FILTERS)), (0.01, FILTERS), (0.2, FILTERS + 1))))
-    codes, held = _codes(windows), np.arange(len(labels)) % 5 == 0
-    if not 0 < labels[held].sum() < held.sum() or not 0 < labels[~held].sum() < (~held).sum():
-        held = np.zeros(len(labels), bool)
-    blank = codes.copy()
-    blank[:, :BEFORE] = blank[:, BEFORE + INSIDE :] = 0
-    names = ("letters", "filters", "bias", "output")
-    moments = {n: [np.zeros_like(getattr(model, n)) for _ in range(2)] for n in names}
+def _train(model: SecretModel, codes: np.ndarray, labels: np.ndarray, epochs: int, rng: np.random.Generator, rate: float = 0.01) -> None:
+    """Goes over labelled findings ``epochs`` times; half of them have their surroundings blanked each time."""
+    blank = _blanked(codes)
+    moments = {n: [np.zeros_like(getattr(model, n)) for _ in range(2)] for n in WEIGHTS}
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean())).astype(np.float32)
     step = 0
     for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(np.flatnonzero(~held)), max(1, int((~held).sum()) // 128)):
+        for rows in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 128)):
             step += 1
             batch = np.where(rng.random(len(rows))[:, None] < 0.5, codes[rows], blank[rows])
             x, at, pooled = model._pooled(batch)
@@ -150,23 +140,58 @@ def fit_secret_model(windows: list[str], labels: np.ndarray, recall: float = 0.9
             slopes = {"output": np.append(pooled.T @ error, error.sum()), "bias": back.sum(0), "filters": np.einsum("nf,nfk->kf", back, seen), "letters": np.zeros_like(model.letters)}
             inner = (back[:, :, None] * model.filters.T).reshape(len(rows), FILTERS, WIDTH, DIMENSIONS)
             np.add.at(slopes["letters"], batch[np.arange(len(rows))[:, None, None], at[:, :, None] + np.arange(WIDTH)], inner)
-            for n in names:
+            for n in WEIGHTS:
                 m, v = moments[n]
                 m += 0.1 * (slopes[n] - m)
                 v += 0.001 * (slopes[n] ** 2 - v)
-                setattr(model, n, getattr(model, n) - (0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)).astype(np.float32))
-    check = held if held.any() else ~held
-    logits, truth = model.logits(blank[check]), labels[check]
-    spread = logits.std() + 1e-6
+                setattr(model, n, getattr(model, n) - (rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)).astype(np.float32))
+
+
+def _blanked(codes: np.ndarray) -> np.ndarray:
+    blank = codes.copy()
+    blank[:, :BEFORE] = blank[:, BEFORE + INSIDE :] = 0
+    return blank
+
+
+def _calibrate(model: SecretModel, logits: np.ndarray, truth: np.ndarray, times: np.ndarray, recall: float) -> None:
+    """Sets calibration, threshold and precision from held-out outputs that occur ``times`` times each."""
+    share = times / times.sum()
+    spread = np.sqrt(share @ (logits - share @ logits) ** 2) + 1e-6
     a, b = 1.0 / spread, 0.0
     for _ in range(500):
-        p = 1 / (1 + np.exp(-(a * logits + b)))
-        a, b = a - 0.5 * float(((p - truth) * logits).mean()) / spread**2, b - 0.5 * float((p - truth).mean())
+        error = share * (1 / (1 + np.exp(-(a * logits + b))) - truth)
+        a, b = a - 0.5 * float(error @ logits) / spread**2, b - 0.5 * float(error.sum())
     model.slope, model.shift = max(a, 1e-3), b
     scores = 1 / (1 + np.exp(-(model.slope * logits + b)))
-    found = np.sort(scores[truth == 1])
-    model.threshold = float(found[int((1 - recall) * len(found))])
-    model.precision = float(truth[scores >= model.threshold].mean())
+    secret = np.flatnonzero(truth == 1)
+    secret = secret[np.argsort(scores[secret], kind="stable")]
+    below = np.cumsum(times[secret])
+    model.threshold = float(scores[secret[np.searchsorted(below, int((1 - recall) * below[-1]), "right")]])
+    above = scores >= model.threshold
+    model.precision = float((times * truth)[above].sum() / times[above].sum())
+
+
+def _held_out(labels: np.ndarray) -> np.ndarray:
+    """Every fifth finding; none where that leaves either side without both kinds."""
+    held = np.arange(len(labels)) % 5 == 0
+    both = 0 < labels[held].sum() < held.sum() and 0 < labels[~held].sum() < (~held).sum()
+    return held if both else np.zeros(len(labels), bool)
+
+
+def fit_secret_model(windows: list[str], labels: np.ndarray, recall: float = RECALL, epochs: int = 12) -> SecretModel | None:
+    """Fits on four fifths of the labelled findings; calibrates and sets the threshold on the rest.
+
+    The threshold is the highest that still finds ``recall`` of the held-out
+    secrets, however low; ``precision`` of the model says what that costs. Without both kinds of finding there is no model.
+    """
+    if not 0 < labels.sum() < len(labels):
+        return None
+    rng = np.random.default_rng(5)
+    model = SecretModel(*(rng.normal(0, s, shape).astype(np.float32) for s, shape in zip((0.5, 0.2, 0.01, 0.2), WEIGHTS.values())))
+    codes, held = _codes(windows), _held_out(labels)
+    _train(model, codes[~held], labels[~held], epochs, rng)
+    check = held if held.any() else ~held
+    _calibrate(model, model.logits(_blanked(codes[check])).astype(float), labels[check], np.ones(check.sum()), recall)
     return model
 
 
@@ -195,58 +220,105 @@ PLAIN = 2
 
 
 def _findings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Findings (doc_id, window, secret): 1 for every fixed pattern, 0 for every other long string, PLAIN for joined words of each text."""
+    """Findings (window, secret): 1 for every fixed pattern, 0 for every other long string, PLAIN for joined words of each text."""
     for batch in batches:
-        rows, windows, secret = [], [], []
-        for k, text in enumerate(batch.column("text").to_pylist()):
+        windows, secret = [], []
+        for text in batch.column("text").to_pylist():
             known = known_spans(text or "")
             spans = [(m.start(), m.end(), 1) for m in map(lambda s: CANDIDATE.search(text, s[0], s[1]), known) if m]
             spans += [(m.start(), m.end(), 0) for m in CANDIDATE.finditer(text or "") if not any(s < m.end() and m.start() < e for s, e, _ in known)]
             for s, e, kind in spans:
                 shown = _windows(text, s, e)
-                rows += [k] * len(shown)
                 windows += shown
                 secret += [kind] * len(shown)
             if plain := _joined_words(text or ""):
-                rows.append(k)
                 windows.append(_windows(*plain)[0])
                 secret.append(PLAIN)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(windows, pa.string()), pa.array(secret, pa.int32())], ["doc_id", "window", "secret"])
+        yield pa.RecordBatch.from_arrays([pa.array(windows, pa.string()), pa.array(secret, pa.int32())], ["window", "secret"])
 
 
-def fit_with_random_keys(windows: list[str], kinds: np.ndarray) -> SecretModel | None:
-    """Fits on findings, with random keys, 2,000 or more, in the surroundings of those that are no fixed pattern.
+def _lessons(findings: pa.Table, first: SecretModel | None, seed: int = 11) -> tuple[list[str], np.ndarray]:
+    """Labelled windows in mixed order: findings, and random keys, 2,000 or more, in the surroundings of those that are no fixed pattern.
 
-    Strings that the fixed patterns miss may be secrets all the same. So a first
-    model learns without them, and those that it takes for secrets teach the
-    second nothing.
+    Strings that the fixed patterns miss may be secrets all the same. So a
+    ``first`` model learns without them, and those that it takes for secrets
+    teach the second nothing.
     """
+    findings = findings.sort_by([("window", "ascending"), ("secret", "ascending")])
+    windows, kinds = findings["window"].to_pylist(), findings["secret"].to_pylist()
     known, plain, other = ([w for w, k in zip(windows, kinds) if k == kind] for kind in (1, PLAIN, 0))
     hosts = plain + other
     around = itertools.cycle(hosts or known)
-    keys = [w[:BEFORE] + _windows(key, 0, len(key))[0][BEFORE : BEFORE + INSIDE] + w[BEFORE + INSIDE :] for key, w in zip(random_keys(max(2_000, len(hosts))), around)]
-
-    def fit(ordinary: list[str], epochs: int) -> SecretModel | None:
-        labels = np.repeat(np.float32([1, 0]), [len(known) + len(keys), len(ordinary)])
-        order = np.random.default_rng(3).permutation(len(labels))
-        every = known + keys + ordinary
-        return fit_secret_model([every[k] for k in order], labels[order], epochs=epochs)
+    keys = [w[:BEFORE] + _windows(key, 0, len(key))[0][BEFORE : BEFORE + INSIDE] + w[BEFORE + INSIDE :] for key, w in zip(random_keys(max(2_000, len(hosts)), seed), around)]
+    ordinary = plain + ([w for w, score in zip(other, first.scores(other)) if score < max(0.5, first.threshold)] if first else [])
+    every = known + keys + ordinary
+    labels = np.repeat(np.float32([1, 0]), [len(known) + len(keys), len(ordinary)])
+    order = np.random.default_rng(3).permutation(len(labels))
+    return [every[k] for k in order], labels[order]
+
+
+def _taught_by_all(found: DataFrame, start: SecretModel, first: SecretModel | None, passes: int) -> SecretModel:
+    """``start`` after ``passes`` over all findings, whose parts are learned side by side and averaged, and calibrated on what all parts hold out."""
+
+    def learn(model: SecretModel):
+        def run(key: tuple, findings: pa.Table) -> pa.Table:
+            windows, labels = _lessons(findings, first, 11 + key[0].as_py())
+            held, own = _held_out(labels), replace(model)
+            if held.any():
+                _train(own, _codes(windows)[~held], labels[~held], 1, np.random.default_rng(5), rate=0.002)
+            return pa.table({"weights": pa.array([np.concatenate([getattr(own, n).ravel() for n in WEIGHTS])], pa.list_(pa.float32()))})
+
+        return run
+
+    def judge(model: SecretModel):
+        def run(key: tuple, findings: pa.Table) -> pa.Table:
+            windows, labels = _lessons(findings, first, 11 + key[0].as_py())
+            held = _held_out(labels)
+            steps = np.floor(100 * model.logits(_blanked(_codes(windows)[held]))) if held.any() else np.zeros(0)
+            return pa.table({"step": pa.array(steps, pa.int64()), "truth": pa.array(labels[held], pa.int32(), safe=False)})
+
+        return run
+
+    sizes = [int(np.prod(shape)) for shape in WEIGHTS.values()]
+    model = replace(start)
+    for _ in range(passes):
+        parts = found.groupBy("part").applyInArrow(learn(model), "weights array<float>").select(F.posexplode("weights"))
+        # Decimals add up to the same mean in any order.
+        means = parts.groupBy("pos").agg(F.avg(F.col("col").cast("decimal(18,12)")).cast("double").alias("mean")).orderBy("pos").toPandas()["mean"]
+        arrays = np.split(means.to_numpy(np.float32), np.cumsum(sizes)[:-1])
+        model = replace(model, **{n: a.reshape(shape) for (n, shape), a in zip(WEIGHTS.items(), arrays)})
+    seen = found.groupBy("part").applyInArrow(judge(model), "step long, truth int").groupBy("step", "truth").count().orderBy("step", "truth").toPandas()
+    if seen["truth"].nunique() == 2:
+        _calibrate(model, seen["step"].to_numpy(float) / 100, seen["truth"].to_numpy(float), seen["count"].to_numpy(float), RECALL)
+    return model
 
-    first = fit(plain, 4)
-    if first is None or not other:
-        return fit(hosts, 12)
-    return fit(plain + [w for w, score in zip(other, first.scores(other)) if score < max(0.5, first.threshold)], 12)
 
+def learn_secrets(documents: DataFrame, part_size: int = 20_000, passes: int = 3) -> SecretModel | None:
+    """A model taught by what is found in all documents, and by as many random keys.
 
-def learn_secrets(documents: DataFrame, documents_read: int = 40_000, findings: int = 4_000) -> SecretModel | None:
-    """A model of about ``findings`` secrets, as many joined words and other strings, and random keys, from about ``documents_read`` documents."""
-    documents = documents.select("doc_id", "text")
-    parts = max(1, documents.count() // documents_read)
-    found = in_tasks(documents.where(part_of(F.col("doc_id"), parts) == 0), _findings, f"doc_id {dict(documents.dtypes)['doc_id']}, window string, secret int")
-    found = found.withColumn("finding", F.concat_ws(":", "doc_id", "window")).persist()
-    sample = labelled_sample(found, "secret", findings, key="finding").orderBy("finding").toPandas()
+    Equal findings count once. They are dealt into parts of about ``part_size``
+    findings. The first part gives the network its start; in each of the
+    ``passes`` every part goes on from the same weights in a task of its own, and their mean
+    is where the next pass begins. Only weights and counts of scores pass through the driver.
+    """
+    found = in_tasks(documents.select("text"), _findings, "window string, secret int").distinct().persist()
+    counts = dict(found.groupBy("secret").count().collect())
+    if PLAIN not in counts:
+        # Without joined words the other long strings are the ordinary text.
+        found, counts = found.withColumn("secret", F.when(F.col("secret") == 0, PLAIN).otherwise(F.col("secret"))), {PLAIN: counts.get(0, 0), 1: counts.get(1, 0)}
+    parts = max(1, sum(counts.values()) // part_size)
+    dealt = found.withColumn("part", part_of(F.col("window"), parts))
+    start = dealt.where("part = 0").select("window", "secret").toArrow()
+
+    def taught(first: SecretModel | None, epochs: int) -> SecretModel | None:
+        model = fit_secret_model(*_lessons(start, first), epochs=epochs)
+        return model if model is None or parts == 1 else _taught_by_all(dealt, model, first, passes)
+
+    model = taught(None, 4 if counts.get(0) else 12)
+    if model is not None and counts.get(0):
+        model = taught(model, 12)
     found.unpersist()
-    return fit_with_random_keys(list(sample["window"]), sample["secret"].to_numpy())
+    return model
 
 
 def _scan(model: SecretModel | None, redact: str | None):
