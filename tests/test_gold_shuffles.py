@@ -1,7 +1,30 @@
 """How often the rows of gold are shuffled and recomputed."""
 
+import datetime as dt
+import tempfile
+
 from martstar.operators import facts
 from martstar.operators.keys import distinct_by
+from martstar.plans import refresh as RF
+from martstar.plans.model import Warehouse
+from martstar.sources.publish import LayerStore
+from minidata import base_rows, frames
+
+
+def test_facts_look_orders_up_in_the_written_order_fact(spark):
+    sources = {}
+
+    class Store(LayerStore):
+        def write_table(self, run_id, table, df):
+            sources[table] = df.inputFiles()
+            return super().write_table(run_id, table, df)
+
+    silver = Warehouse(frames(spark, base_rows()), load_ts=dt.datetime(2024, 1, 1)).silver
+    store = Store(spark, tempfile.mkdtemp(prefix="gold-"))
+    RF.build_gold(spark, silver, store, store.begin_run())
+    for table in ("fact_payments", "fact_sales", "fact_reviews"):
+        assert any("/fact_orders/" in f for f in sources[table])
+        assert not any("/dim_order/" in f for f in sources[table])
 
 
 def test_payments_are_shuffled_once(spark):
