@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martstar.functions.ids import with_short_ids
 from martstar.operators.cleaning import LOAD_TIME
 from martstar.operators.dimensions import DELIVERY_BANDS
 from martstar.sources.tables import DEFAULT_WIDTH, GOLD_REQUIRED, SILVER_KEYS, SILVER_REQUIRED, SILVER_WIDTHS
@@ -92,7 +93,7 @@ def duplicate_key_rows(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     NULL key parts group together. The grouping is partial on the map side,
     so a hot key costs one row per task before the shuffle.
     """
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = with_short_ids(df.select(*keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("long").alias("violations"))
 
 
