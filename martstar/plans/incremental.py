@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martstar.functions.ids import with_full_ids, with_short_ids
 from martstar.operators import calendar as cal
 from martstar.operators import dimensions as dims
 from martstar.operators import facts
@@ -25,7 +26,7 @@ from martstar.operators.keys import keeping_keys
 from martstar.plans.model import Warehouse
 from martstar.plans.refresh import build_gold
 from martstar.session import new_run_folder
-from martstar.sources.publish import LayerStore
+from martstar.sources.publish import LayerStore, count_rows
 from martstar.sources.tables import GOLD_KEYS, GOLD_TABLES, RAW_SCHEMAS, RAW_TABLES
 
 BATCHES = "loaded_batches"
@@ -52,11 +53,12 @@ def land_batch(raw: dict[str, DataFrame], batches: LayerStore, name: str | None
 
 
 def _cleaned(batches: LayerStore, ids: list[str], load_ts: _dt.datetime | None) -> dict[str, DataFrame]:
-    """Cleaned rows of some batches; a table in none of them is empty."""
+    """Cleaned rows of some batches, with ids in short form; a table in none of them is empty."""
     held = batches.published_tables()
     paths = {t: [batches.table_path(b, t) for b in ids if t in held[b]] for t in RAW_TABLES}
     empty = {t: batches.spark.createDataFrame([], RAW_SCHEMAS[t]) for t in RAW_TABLES if not paths[t]}
-    return clean_all({t: empty[t] if t in empty else batches.spark.read.schema(RAW_SCHEMAS[t]).parquet(*paths[t]) for t in RAW_TABLES}, load_ts)
+    raw = {t: empty[t] if t in empty else batches.spark.read.schema(RAW_SCHEMAS[t]).parquet(*paths[t]) for t in RAW_TABLES}
+    return {t: with_short_ids(df) for t, df in clean_all(raw, load_ts).items()}
 
 
 def _ids(parts: list[DataFrame]) -> DataFrame:
@@ -146,13 +148,16 @@ def _rebuilt_rows(old: dict[str, DataFrame], new: dict[str, DataFrame], rows: di
 def _changes(table: str, before: DataFrame, rebuilt: DataFrame, written: DataFrame) -> DataFrame:
     """Rows of the table, and how many of them are new or differ from the row they replace."""
     keys = list(GOLD_KEYS[table])
-    known = before.join(rebuilt.select(keys).distinct(), keys, "left_semi").select(before.columns)
-    counts = (
-        written.select(F.lit("row_count").alias("kind"))
-        .union(rebuilt.join(known.select(keys), keys, "left_anti").select(F.lit("added_rows")))
-        .union(rebuilt.subtract(known).join(known.select(keys), keys, "left_semi").select(F.lit("changed_rows")))
+    values = F.struct(*(c for c in before.columns if c not in keys))
+    # Both sides lie together by key, so each is shuffled once; the different rows of a key are few.
+    known = before.groupBy(*keys).agg(F.collect_set(values).alias("_known"))
+    now = rebuilt.groupBy(*keys).agg(F.collect_set(values).alias("_now"), F.count(F.lit(1)).alias("_rows"))
+    counts = now.join(known, keys, "left").agg(
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_rows"))), F.lit(0)).alias("added_rows"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNotNull(), F.size(F.array_except("_now", "_known")))), F.lit(0)).alias("changed_rows"),
     )
-    return counts.agg(F.lit(table).alias("table_name"), *(F.count_if(F.col("kind") == k).alias(k) for k in ("row_count", "added_rows", "changed_rows")))
+    total = written.agg(F.count(F.lit(1)).alias("row_count"))
+    return total.crossJoin(F.broadcast(counts)).select(F.lit(table).alias("table_name"), "row_count", "added_rows", "changed_rows")
 
 
 def update_gold(batches: LayerStore, gold: LayerStore, load_ts: _dt.datetime | None = None) -> DataFrame:
@@ -175,14 +180,14 @@ def update_gold(batches: LayerStore, gold: LayerStore, load_ts: _dt.datetime | N
     run = gold.begin_run()
     if old is None:
         written = build_gold(spark, Warehouse(silver=rows).silver, gold, run)
-        old = {t: df.limit(0) for t, df in written.items()}
-        report = reduce(DataFrame.union, [_changes(t, old[t], written[t], written[t]) for t in GOLD_TABLES])
+        report = count_rows(written).select("table_name", "row_count", F.col("row_count").alias("added_rows"), F.lit(0).cast("long").alias("changed_rows"))
         counted = report.collect()
     else:
+        old = {t: with_short_ids(df) for t, df in old.items()}
         scratch = LayerStore(spark, new_run_folder(spark, "gold-update"), track_progress=False)
         part = scratch.begin_run()
         rebuilt, kept = _rebuilt_rows(old, _cleaned(batches, pending, load_ts), rows, scratch, part)
-        written = gold.write_tables(run, [(t, (lambda t=t: kept[t].select(old[t].columns).unionByName(rebuilt[t]))) for t in GOLD_TABLES])
+        written = gold.write_tables(run, [(t, (lambda t=t: with_full_ids(kept[t].select(old[t].columns).unionByName(rebuilt[t])))) for t in GOLD_TABLES])
         report = reduce(DataFrame.union, [_changes(t, old[t], rebuilt[t].select(old[t].columns), written[t]) for t in GOLD_TABLES])
         counted = report.collect()
         scratch.discard(part)
