@@ -4,6 +4,7 @@ import datetime as dt
 import tempfile
 
 from martstar.operators import facts
+from martstar.operators import validation as V
 from martstar.operators.keys import distinct_by
 from martstar.plans import refresh as RF
 from martstar.plans.model import Warehouse
@@ -45,3 +46,37 @@ def test_distinct_rows_keep_nulls_and_columns(spark):
     rows = spark.createDataFrame([(1, "a", None), (1, "a", None), (2, "a", 3), (2, None, 3), (None, None, None), (None, None, None)], "x int, k string, y int")
     assert distinct_by(rows, "k").columns == ["x", "k", "y"]
     assert sorted(map(str, distinct_by(rows, "k").collect())) == sorted(map(str, rows.distinct().collect()))
+
+
+def shuffles(spark, build):
+    """The shuffles in the plan of the table that ``build`` gives, with every lookup shuffled."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_order_fact_reads_the_rows_kept_for_the_order_dimension(spark):
+    cached = {}
+
+    class Store(LayerStore):
+        def write_table(self, run_id, table, df):
+            cached[table] = "InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString()
+            return super().write_table(run_id, table, df)
+
+    silver = Warehouse(frames(spark, base_rows()), load_ts=dt.datetime(2024, 1, 1)).silver
+    store = Store(spark, tempfile.mkdtemp(prefix="gold-"))
+    written = RF.build_gold(spark, silver, store, store.begin_run())
+    assert cached["dim_order"] and cached["fact_orders"] and cached["dim_customer"]
+    assert not any(df.storageLevel.useMemory for df in written.values())
+    assert [r["order_id"] for r in written["fact_orders"].collect()] == ["o1"]
+
+
+def test_key_consistency_shuffles_source_rows_once(spark):
+    w = Warehouse(frames(spark, base_rows()))
+    gold = {t: spark.createDataFrame(df.collect(), df.schema) for t, df in w.gold().items() if t in ("fact_sales", "dim_customer", "dim_product", "dim_seller")}
+    # Two joins with the source rows and three with dimensions, of two sides each.
+    assert shuffles(spark, lambda: V.check_key_consistency(w.silver, gold)) == 10
+    assert {r["dimension"]: r["mismatches"] for r in V.check_key_consistency(w.silver, gold).collect()} == {"customer": 0, "product": 0, "seller": 0}
