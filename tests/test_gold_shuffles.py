@@ -3,13 +3,15 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from martstar.operators import facts
 from martstar.operators import validation as V
 from martstar.operators.keys import distinct_by
 from martstar.plans import refresh as RF
 from martstar.plans.model import Warehouse
 from martstar.sources.publish import LayerStore
-from minidata import base_rows, frames
+from minidata import base_rows, frames, item, order
 
 
 def test_facts_look_orders_up_in_the_written_order_fact(spark):
@@ -80,3 +82,43 @@ def test_key_consistency_shuffles_source_rows_once(spark):
     # Two joins with the source rows and three with dimensions, of two sides each.
     assert shuffles(spark, lambda: V.check_key_consistency(w.silver, gold)) == 10
     assert {r["dimension"]: r["mismatches"] for r in V.check_key_consistency(w.silver, gold).collect()} == {"customer": 0, "product": 0, "seller": 0}
+
+
+@pytest.fixture(scope="module")
+def written(spark):
+    """A model with faults for the checks to find, and its complete gold tables."""
+    rows = base_rows()
+    rows["order_headers"] += [order("o2", "c1"), order("o3", "nobody")]
+    rows["order_items"] += [item("o2", 1, product="gone"), item("o3", 1)]
+    w = Warehouse(frames(spark, rows), load_ts=dt.datetime(2024, 1, 1))
+    return w, w.materialized().gold()
+
+
+CHECKS = {
+    "set_equality": (V.SET_COLUMNS, V.check_set_equality),
+    "key_consistency": (V.KEY_COLUMNS, V.check_key_consistency),
+}
+
+
+@pytest.mark.parametrize("name", CHECKS)
+def test_a_check_finds_the_same_in_gold_with_only_its_columns(written, name):
+    w, gold = written
+    columns, check = CHECKS[name]
+    part = w.materialized(columns).gold()
+    assert "customer_type" in gold["dim_customer"].columns and "customer_type" not in part["dim_customer"].columns
+    assert sorted(map(str, check(w.silver, part).collect())) == sorted(map(str, check(w.silver, gold).collect()))
+
+
+def test_buyer_types_are_not_derived_for_gold_that_is_read_without_them(spark):
+    plans = {}
+
+    class Store(LayerStore):
+        def write_table(self, run_id, table, df):
+            plans[table] = df._jdf.queryExecution().optimizedPlan().toString()
+            return super().write_table(run_id, table, df)
+
+    silver = Warehouse(frames(spark, base_rows()), load_ts=dt.datetime(2024, 1, 1)).silver
+    for columns in (None, V.SET_COLUMNS):
+        store = Store(spark, tempfile.mkdtemp(prefix="gold-"))
+        RF.build_gold(spark, silver, store, store.begin_run(), columns=columns)
+        assert ("Join LeftOuter" in plans["dim_customer"]) == (columns is None)
