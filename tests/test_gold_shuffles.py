@@ -98,6 +98,7 @@ CHECKS = {
     "set_equality": (V.SET_COLUMNS, V.check_set_equality),
     "orphans": (V.REFERENCE_COLUMNS, lambda silver, gold: V.check_orphans(gold)),
     "grain": (V.GRAIN_COLUMNS, lambda silver, gold: V.check_grain(gold)),
+    "calendar_coverage": (V.CALENDAR_COLUMNS, lambda silver, gold: V.check_calendar_coverage(gold)),
     "key_consistency": (V.KEY_COLUMNS, V.check_key_consistency),
 }
 
